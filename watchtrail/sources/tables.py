@@ -28,16 +28,19 @@ class Feeds:
     def raw(self, kind: str) -> DataFrame:
         return read_table(self.spark, self.folder, FEED_TABLES[kind])
 
-    def kept(self, kind: str, run_date=None) -> DataFrame:
+    def kept(self, kind: str, run_date=None, check_key: bool = True) -> DataFrame:
         """Kept lines of one feed kind, optionally of one run.
 
-        Trailer lines go first, then every kept line must carry an entity key.
-        The run filter reaches the Parquet scan.
+        Trailer lines go first; then, with ``check_key``, every kept line must
+        carry an entity key or the job fails.  Reports that only describe the
+        feeds pass ``check_key=False``.  The run filter reaches the Parquet scan.
         """
         df = self.raw(kind)
         if run_date is not None:
             df = df.filter(F.col("run_date") == F.lit(run_date).cast("date"))
         df = kept_rows(df, kind)
+        if not check_key:
+            return df
         return df.withColumn("Ent_num", checked_key(F.col("Ent_num"), kind))
 
     def columns(self, kind: str):
