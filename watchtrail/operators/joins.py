@@ -1,55 +1,31 @@
-"""Outer equi-joins that stay balanced when one key holds a large share of rows.
-
-Spark's adaptive execution can split a skewed partition of an inner join on
-either side, but it cannot split the preserved side's partner of an outer
-join.  A feed may hold one entity with a large share of all alias lines, or
-many copies of one line, so the outer joins here are written as an inner
-join plus anti joins against the distinct keys of the other side.  The
-distinct keys are pre-aggregated map-side, so the anti joins shuffle little.
-Keys compare with SQL equality: a null key never matches.
+"""A full outer equi-join that stays balanced when one key of one side is hot.
+
+Spark's adaptive execution splits a skewed partition of the streamed side of
+a left outer join (and of either side of an inner join), but it cannot split
+either side of a full outer join.  The alias feed can hold one entity with a
+large share of all lines, so the full join of entity rows with aliases is
+written as
+
+    right LEFT JOIN left            -- every right row, matched or not
+    UNION ALL
+    left LEFT ANTI JOIN keys(right) -- left rows with no right row at all
+
+The hot side is streamed and splittable, and ``keys(right)`` is a distinct
+key set pre-aggregated map-side, so the anti join shuffles keys only.  The
+two uses of ``left`` share one shuffle (Spark reuses the exchange).  Keys
+compare with SQL equality: a null key never matches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def _null_columns(df: DataFrame, like: DataFrame, keys) -> DataFrame:
-    """Add every non-key column of ``like`` to ``df`` as a typed null."""
-    have = set(df.columns)
-    adds = {
-        f.name: F.lit(None).cast(f.dataType)
-        for f in like.schema.fields
-        if f.name not in keys and f.name not in have
-    }
-    return df.withColumns(adds) if adds else df
-
-
-def left_join(left: DataFrame, right: DataFrame, on, right_keys: DataFrame | None = None) -> DataFrame:
-    """``left LEFT OUTER JOIN right USING (on)`` as inner join plus anti join."""
-    on = list(on)
-    if right_keys is None:
-        right_keys = right.select(*on).distinct()
-    matched = left.join(right, on, "inner")
-    unmatched = _null_columns(left.join(right_keys, on, "left_anti"), right, on)
-    return matched.unionByName(unmatched)
 
 
-def full_join(
-    left: DataFrame,
-    right: DataFrame,
-    on,
-    left_keys: DataFrame | None = None,
-    right_keys: DataFrame | None = None,
-) -> DataFrame:
+def full_join(left: DataFrame, right: DataFrame, on, right_keys: DataFrame | None = None) -> DataFrame:
     """``left FULL OUTER JOIN right USING (on)``; unmatched rows keep their own key."""
     on = list(on)
-    if left_keys is None:
-        left_keys = left.select(*on).distinct()
     if right_keys is None:
         right_keys = right.select(*on).distinct()
-    matched = left.join(right, on, "inner")
-    left_only = _null_columns(left.join(right_keys, on, "left_anti"), right, on)
-    right_only = _null_columns(right.join(left_keys, on, "left_anti"), left, on)
-    return matched.unionByName(left_only).unionByName(right_only)
+    every_right = right.join(left, on, "left")
+    left_only = left.join(right_keys, on, "left_anti")
+    return every_right.unionByName(left_only, allowMissingColumns=True)

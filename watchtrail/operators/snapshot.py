@@ -5,7 +5,8 @@ result full-outer-joins aliases (an alias of an entity without a main line
 keeps its key, other columns null), and that left-joins comments.  Lines are
 kept byte for byte and repeated lines multiply rows.  Joining on
 ``(run_date, list_name, Ent_num)`` builds the snapshots of many runs in the
-same pass.
+same pass.  The full join with aliases is written so that a hot entity's
+alias lines can be split across tasks (see ``watchtrail.operators.joins``).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtrail.operators.joins import full_join, left_join
+from watchtrail.operators.joins import full_join
 from watchtrail.schemas import (
     ADDRESS_COLUMNS,
     ALIAS_COLUMNS,
@@ -41,10 +42,11 @@ def build_snapshot(feeds: Feeds, run_date=None, keep_list_name: bool = False) ->
     alias = feeds.kept("alias", run_date).select(*RUN_KEY, *ALIAS_COLUMNS[1:])
     comments = feeds.kept("comments", run_date).select(*RUN_KEY, "Remarks_cont")
 
-    main_keys = main.select(*RUN_KEY).distinct()
-    with_address = left_join(main, address, RUN_KEY)
-    with_alias = full_join(with_address, alias, RUN_KEY, left_keys=main_keys)
-    with_comments = left_join(with_alias, comments, RUN_KEY)
+    # Left joins stream the side that carries the fan-out (main lines, then
+    # the alias rows), which adaptive execution can split when a key is hot.
+    with_address = main.join(address, RUN_KEY, "left")
+    with_alias = full_join(with_address, alias, RUN_KEY)
+    with_comments = with_alias.join(comments, RUN_KEY, "left")
 
     out = with_comments.withColumns(
         {"Program_cat": list_category(F.col("list_name")), "Rep_date": F.col("run_date")}
@@ -76,3 +78,18 @@ def entity_row_counts(feeds: Feeds) -> DataFrame:
         .otherwise(F.col("l"))
     )
     return joined.select(*RUN_KEY, (y * F.greatest(F.col("c"), F.lit(1))).alias("rows"))
+
+
+def listed_countries(feeds: Feeds, keep_list_name: bool = False) -> DataFrame:
+    """``(run_date, Ent_num, Country)`` for every snapshot row with both present.
+
+    A snapshot row carries a country only through an address line joined to
+    a main line; aliases and comments only repeat such rows.  So presence
+    comes from kept address lines whose run, list and entity have a kept
+    main line, without building the alias product.
+    """
+    main_keys = feeds.kept("main").select(*RUN_KEY).distinct()
+    address = feeds.kept("address").filter(F.col("Country").isNotNull())
+    rows = address.join(main_keys, RUN_KEY, "left_semi")
+    cols = ["run_date", "Ent_num", "Country"] + (["list_name"] if keep_list_name else [])
+    return rows.select(*cols)
