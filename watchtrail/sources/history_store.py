@@ -43,6 +43,7 @@ class HistoryStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits_path = f"{self.root}/commits"
+        self._latest = None
 
     # -- reading -------------------------------------------------------------
     def _commits(self) -> DataFrame | None:
@@ -53,13 +54,19 @@ class HistoryStore:
                 return None
             raise
 
-    def latest_commit(self):
-        """The newest commit row (generation, last_run, runs, path), or ``None``."""
+    def latest_commit(self, refresh: bool = False):
+        """The newest commit row (generation, last_run, runs, path), or ``None``.
+
+        The row this object last wrote or read is reused unless ``refresh``.
+        """
+        if self._latest is not None and not refresh:
+            return self._latest
         commits = self._commits()
         if commits is None:
             return None
         rows = commits.orderBy(F.desc("generation")).limit(1).collect()
-        return rows[0] if rows else None
+        self._latest = rows[0] if rows else None
+        return self._latest
 
     def read(self, commit=None) -> DataFrame:
         commit = commit or self.latest_commit()
@@ -74,9 +81,9 @@ class HistoryStore:
     # -- writing -------------------------------------------------------------
     def _commit(self, generation: int, last_run, runs, path: str) -> None:
         row = (generation, last_run, list(runs), path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commits_path
-        )
+        df = self.spark.createDataFrame([row], COMMIT_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._latest = df.collect()[0]
 
     def seed(self, path: str, last_run) -> None:
         """Register an existing history folder as generation 0, without copying it."""

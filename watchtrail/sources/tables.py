@@ -24,9 +24,13 @@ class Feeds:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._raw = {}
 
     def raw(self, kind: str) -> DataFrame:
-        return read_table(self.spark, self.folder, FEED_TABLES[kind])
+        """All lines of one feed kind; the table is resolved once per object."""
+        if kind not in self._raw:
+            self._raw[kind] = read_table(self.spark, self.folder, FEED_TABLES[kind])
+        return self._raw[kind]
 
     def kept(self, kind: str, run_date=None, check_key: bool = True) -> DataFrame:
         """Kept lines of one feed kind, optionally of one run.
