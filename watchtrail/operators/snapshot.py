@@ -80,7 +80,7 @@ def entity_row_counts(feeds: Feeds) -> DataFrame:
     return joined.select(*RUN_KEY, (y * F.greatest(F.col("c"), F.lit(1))).alias("rows"))
 
 
-def listed_countries(feeds: Feeds, keep_list_name: bool = False) -> DataFrame:
+def listed_countries(feeds: Feeds, keep_list_name: bool = False, check_key: bool = True) -> DataFrame:
     """``(run_date, Ent_num, Country)`` for every snapshot row with both present.
 
     A snapshot row carries a country only through an address line joined to
@@ -88,8 +88,8 @@ def listed_countries(feeds: Feeds, keep_list_name: bool = False) -> DataFrame:
     comes from kept address lines whose run, list and entity have a kept
     main line, without building the alias product.
     """
-    main_keys = feeds.kept("main").select(*RUN_KEY).distinct()
-    address = feeds.kept("address").filter(F.col("Country").isNotNull())
+    main_keys = feeds.kept("main", check_key=check_key).select(*RUN_KEY).distinct()
+    address = feeds.kept("address", check_key=check_key).filter(F.col("Country").isNotNull())
     rows = address.join(main_keys, RUN_KEY, "left_semi")
     cols = ["run_date", "Ent_num", "Country"] + (["list_name"] if keep_list_name else [])
     return rows.select(*cols)

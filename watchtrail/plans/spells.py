@@ -180,8 +180,9 @@ def approx_observed_levels(spark: SparkSession, folder: str, relative_error: flo
     estimate is far inside 5 % of the exact count, and small counts are
     nearly exact.  Sketches merge map-side, so no entity list is shuffled.
     """
-    rows = listed_countries(Feeds(spark, folder)).withColumn("Country", recode_country(F.col("Country")))
-    rows = rows.filter(~is_excluded(F.col("Country")))
+    feeds = Feeds(spark, folder)
+    rows = listed_countries(feeds, check_key=False).withColumn("Country", recode_country(F.col("Country")))
+    rows = rows.filter(~is_excluded(F.col("Country")) & F.col("Ent_num").isNotNull())
     return rows.groupBy("Country", "run_date").agg(
         F.approx_count_distinct("Ent_num", relative_error).cast("bigint").alias("entities_est")
     )

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,9 +81,10 @@ class HistoryStore:
     # -- writing -------------------------------------------------------------
     def _commit(self, generation: int, last_run, runs, path: str) -> None:
         row = (generation, last_run, list(runs), path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        df = self.spark.createDataFrame([row], COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._latest = df.collect()[0]
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.commits_path
+        )
+        self._latest = Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), row)))
 
     def seed(self, path: str, last_run) -> None:
         """Register an existing history folder as generation 0, without copying it."""
