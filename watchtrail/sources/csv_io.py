@@ -54,9 +54,12 @@ def write_feed_csv(df: DataFrame, kind: str, path: str) -> None:
     )
 
 
-def _reader(spark: SparkSession, schema: T.StructType, header: bool):
+def _reader(spark: SparkSession, schema: T.StructType, header: bool, line_sep: str = "\n"):
+    # An explicit line separator with multi-line records keeps line breaks
+    # inside quoted fields exactly as written (no CRLF -> LF normalisation).
     return (
         spark.read.schema(schema)
+        .option("lineSep", line_sep)
         .option("header", str(header).lower())
         .option("multiLine", "true")
         .option("quote", '"')
@@ -75,7 +78,7 @@ def read_feed_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
         [T.StructField(c, T.StringType(), True) for c in cols]
         + [T.StructField("run_date", T.DateType(), True), T.StructField("list_name", T.StringType(), True)]
     )
-    raw = _reader(spark, schema, header=False).csv(path)
+    raw = _reader(spark, schema, header=False, line_sep="\r\n").csv(path)
     kept = raw.filter(F.col(SECOND_COLUMN[kind]).isNotNull())
     typed = [
         strict_long(F.col(c), c).alias(c) if c in LONG_COLUMNS else F.col(c) for c in cols
@@ -92,6 +95,7 @@ def write_history_csv(df: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
+        .option("lineSep", "\n")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
