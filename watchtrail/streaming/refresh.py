@@ -182,8 +182,8 @@ def run_delivery_stream(
     work: str,
     manifest_glob: str | None = None,
 ) -> None:
-    """Process every manifest available under ``manifests_path`` and stop."""
-    reader = spark.readStream.schema(DELIVERY_SCHEMA)
+    """Process every manifest available under ``manifests_path`` (any depth) and stop."""
+    reader = spark.readStream.schema(DELIVERY_SCHEMA).option("recursiveFileLookup", "true")
     if manifest_glob:
         reader = reader.option("pathGlobFilter", manifest_glob)
     stream = reader.parquet(manifests_path)
