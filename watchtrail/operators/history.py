@@ -38,7 +38,9 @@ def _date(value) -> Column:
 
 
 def empty_history(spark) -> DataFrame:
-    return spark.createDataFrame([], HISTORY_SCHEMA)
+    from watchtrail.sources.literal_rows import literal_rows
+
+    return literal_rows(spark, HISTORY_SCHEMA, [])
 
 
 def stamp_run(snapshot: DataFrame, run_date) -> DataFrame:
@@ -52,24 +54,49 @@ def stamp_run(snapshot: DataFrame, run_date) -> DataFrame:
     )
 
 
-def _pick_version(df: DataFrame, first: str) -> DataFrame:
-    """One row per version, preferring the lowest ``first`` order, then the
-    earliest Rep_date, then the earliest removal date with nulls last."""
-    pick = F.min(
-        F.struct(
-            F.col(first).alias("o"),
-            F.col("Rep_date").alias("rep"),
-            F.col("removal_date").isNull().alias("open"),
-            F.col("removal_date").alias("rem"),
-            F.col("add_date").alias("add"),
-        )
-    ).alias("p")
-    return df.groupBy(*VERSION_COLUMNS).agg(pick).select(
+# The preferred row of a version is found with ``min`` over one long that
+# orders (source or run number, Rep_date, removal date with nulls last):
+# 21 bits per date (days from 1970 plus an offset) and up to 20 bits for
+# the source.  A ``min`` over a long keeps the aggregation hash-based with
+# map-side partial aggregation; a ``min`` over a struct would force a sort
+# of every version on all 23 columns.
+_DAY_BITS = 1 << 21
+_DAY_OFFSET = 1_000_000
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("date")
+
+
+def _day_code(d: Column, null_code: int) -> Column:
+    return F.coalesce(F.datediff(d, _epoch()).cast("long") + _DAY_OFFSET, F.lit(null_code).cast("long"))
+
+
+def _code_day(code: Column, null_code: int) -> Column:
+    return F.when(code != null_code, F.date_add(_epoch(), (code - _DAY_OFFSET).cast("int")))
+
+
+def pick_order(first: Column, rep_date: Column, removal_date: Column) -> Column:
+    """One long whose minimum is the row a merge keeps for a version."""
+    rep = _day_code(rep_date, 0)
+    rem = _day_code(removal_date, _DAY_BITS - 1)
+    return (first.cast("long") * _DAY_BITS + rep) * _DAY_BITS + rem
+
+
+def _pick_version(df: DataFrame, first: str, extra=()) -> DataFrame:
+    """One row per version with ``first`` (source or run), Rep_date and removal
+    date of its preferred row: lowest ``first``, then earliest Rep_date, then
+    earliest removal date with nulls last.  ``extra`` adds aggregates."""
+    code = F.min(pick_order(F.col(first), F.col("Rep_date"), F.col("removal_date"))).alias("_pick")
+    picked = df.groupBy(*VERSION_COLUMNS).agg(code, *extra)
+    rep = F.floor(F.col("_pick") / _DAY_BITS) % _DAY_BITS
+    rem = F.col("_pick") % _DAY_BITS
+    return picked.select(
         *VERSION_COLUMNS,
-        F.col("p.o").alias(first),
-        F.col("p.rep").alias("Rep_date"),
-        F.col("p.rem").alias("removal_date"),
-        F.col("p.add").alias("add_date"),
+        F.floor(F.col("_pick") / (_DAY_BITS * _DAY_BITS)).cast("int").alias(first),
+        _code_day(rep, 0).alias("Rep_date"),
+        _code_day(rem, _DAY_BITS - 1).alias("removal_date"),
+        *[e for e in picked.columns if e not in VERSION_COLUMNS and e != "_pick"],
     )
 
 
@@ -85,12 +112,23 @@ def update_history(history: DataFrame, snapshot: DataFrame, run_date) -> DataFra
     new = stamp_run(snapshot, r).withColumn("_src", F.lit(1))
     union = keyed(old.unionByName(new))
 
-    pair_facts = union.groupBy(*PAIR).agg(
-        F.max("Rep_date").alias("_last"),
-        F.min(F.when(F.col("_src") == 0, F.col("add_date"))).alias("_orig"),
+    # One aggregation per version; the pair facts are rolled up from it, so
+    # the snapshot join runs once and the pair roll-up reads one row per version.
+    versions = _pick_version(
+        union,
+        "_src",
+        extra=(
+            F.max("Rep_date").alias("_v_last"),
+            F.min(F.when(F.col("_src") == 0, F.col("add_date"))).alias("_v_orig"),
+        ),
     )
-    versions = _pick_version(union, "_src").join(pair_facts, PAIR, "inner")
+    pair_facts = versions.groupBy(*PAIR).agg(
+        F.max("_v_last").alias("_last"), F.min("_v_orig").alias("_orig")
+    )
+    versions = versions.drop("_v_last", "_v_orig").join(pair_facts, PAIR, "inner")
 
+    # A version without stored rows belongs to a pair first seen now (its add
+    # date is the run) unless the pair has stored rows, whose add date wins.
     closes = F.col("removal_date").isNull() & (F.col("_last") < r)
     return versions.select(
         *VERSION_COLUMNS,
@@ -98,11 +136,13 @@ def update_history(history: DataFrame, snapshot: DataFrame, run_date) -> DataFra
         F.when(closes, F.least(r, next_month_end(F.col("_last"))))
         .otherwise(F.col("removal_date"))
         .alias("removal_date"),
-        F.coalesce(F.col("_orig"), F.col("add_date")).alias("add_date"),
+        F.coalesce(F.col("_orig"), r).alias("add_date"),
     )
 
 
-def apply_runs(history: DataFrame | None, snapshots: DataFrame, runs: Column) -> DataFrame:
+def apply_runs(
+    history: DataFrame | None, snapshots: DataFrame, runs: Column, listed: DataFrame | None = None
+) -> DataFrame:
     """Apply every run of the calendar ``runs`` to ``history`` in one pass.
 
     ``snapshots`` holds snapshot rows of any runs (``Rep_date`` is the run);
@@ -110,6 +150,10 @@ def apply_runs(history: DataFrame | None, snapshots: DataFrame, runs: Column) ->
     than all of ``history``'s ``Rep_date`` values (the normal catch-up case);
     ``history`` may be ``None`` for a backfill from nothing.  The calendar is
     a separate input because a run with no rows still closes open pairs.
+
+    ``listed`` optionally gives the ``(Ent_num, Country, Rep_date)`` rows of
+    the snapshots from a cheaper source (main and address lines only); by
+    default they are taken from ``snapshots``.
     """
     n_runs = F.size(runs)
     snap = keyed(stamp_run(snapshots, F.col("Rep_date")))
@@ -124,7 +168,15 @@ def apply_runs(history: DataFrame | None, snapshots: DataFrame, runs: Column) ->
     versions = _pick_version(candidates, "_run")
 
     # Per pair and run: present in the run, and whether a version was first seen there.
-    seen = snap.select(*PAIR, F.col("_run").cast("int").alias("_run")).distinct()
+    if listed is None:
+        seen = snap.select(*PAIR, F.col("_run").cast("int").alias("_run")).distinct()
+    else:
+        seen = (
+            keyed(listed)
+            .select(*PAIR, run_number(F.col("Rep_date"), runs).cast("int").alias("_run"))
+            .filter(F.col("_run") > 0)
+            .distinct()
+        )
     seen = seen.withColumns({"_h_last": F.lit(None).cast("date"), "_h_orig": F.lit(None).cast("date")})
     if history is not None:
         stored = (

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtrail.functions.dates import is_month_end, next_month_end
-from watchtrail.operators.history import _pick_version, apply_runs, fold_runs, keyed, update_history as merge_run
+from watchtrail.operators.history import _pick_version, apply_runs, keyed, pick_order
+from watchtrail.operators.history import update_history as merge_run
 from watchtrail.operators.runs import calendar
 from watchtrail.operators.snapshot import build_snapshot as snapshot_of
+from watchtrail.operators.snapshot import listed_countries
 from watchtrail.plans.sql_snapshot import snapshot_sql
 from watchtrail.schemas import HISTORY_COLUMNS, PAIR, VERSION_COLUMNS
 from watchtrail.session import work_folder
@@ -86,6 +88,11 @@ FROM v JOIN pf ON pf.Ent_num = v.Ent_num AND pf.Country = v.Country
 UPDATE_HISTORY_SQL = update_history_sql("saved_history", FIRST_NEW_RUN)
 
 
+def listed_rows(feeds: Feeds) -> DataFrame:
+    """``(Ent_num, Country, Rep_date)`` of every snapshot row with both, from main and address lines."""
+    return listed_countries(feeds).withColumnRenamed("run_date", "Rep_date")
+
+
 def landed_runs(feeds: Feeds):
     """Sorted distinct run dates of the main feed (one per landed run)."""
     return calendar(feeds.raw("main"))
@@ -94,7 +101,7 @@ def landed_runs(feeds: Feeds):
 def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
     """The version history of all landed runs, built in one pass from nothing."""
     feeds = Feeds(spark, folder)
-    return apply_runs(None, snapshot_of(feeds), landed_runs(feeds))
+    return apply_runs(None, snapshot_of(feeds), landed_runs(feeds), listed_rows(feeds))
 
 
 def catch_up(store: HistoryStore, feeds: Feeds) -> DataFrame:
@@ -115,7 +122,7 @@ def catch_up(store: HistoryStore, feeds: Feeds) -> DataFrame:
         return store.read(commit)
     history = store.read(commit)
     runs = F.array(*[F.lit(r) for r in pending])
-    merged = apply_runs(history, snapshot_of(feeds), runs)
+    merged = apply_runs(history, snapshot_of(feeds), runs, listed_rows(feeds))
     store.write(merged, pending)
     return store.read()
 
@@ -309,7 +316,9 @@ def refresh_diff(spark: SparkSession, folder: str, run_date: str = FIRST_NEW_RUN
     """What one monthly merge changes in the saved history, version by version."""
     h = read_table(spark, folder, "saved_history")
     new = merge_run(h, snapshot_of(Feeds(spark, folder), run_date), run_date)
-    old = _pick_version(keyed(h.select(*HISTORY_COLUMNS)).withColumn("_o", F.lit(0)), "_o").select(
+    stored = keyed(h.select(*HISTORY_COLUMNS)).withColumn("_o", F.lit(0))
+    order = pick_order(F.col("_o"), F.col("Rep_date"), F.col("removal_date"))
+    old = _pick_version(stored, "_o", extra=(F.min_by("add_date", order).alias("add_date"),)).select(
         *VERSION_COLUMNS,
         F.col("removal_date").alias("_old_removal"),
         F.col("add_date").alias("_old_add"),

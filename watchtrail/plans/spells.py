@@ -191,8 +191,9 @@ def approx_observed_levels(spark: SparkSession, folder: str, relative_error: flo
 def backfill_and_spells(spark: SparkSession, folder: str):
     feeds = Feeds(spark, folder)
     runs = calendar(feeds.raw("main"))
-    code = apply_runs(None, snapshot_of(feeds), runs)
-    present = presence(listed_countries(feeds), runs, "Country", "run_date")
+    listed = listed_countries(feeds)
+    code = apply_runs(None, snapshot_of(feeds), runs, listed.withColumnRenamed("run_date", "Rep_date"))
+    present = presence(listed, runs, "Country", "run_date")
     return code, spells_of(present, runs), runs
 
 

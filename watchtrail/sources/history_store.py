@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from watchtrail.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
+from watchtrail.sources.literal_rows import literal_rows
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -71,7 +72,7 @@ class HistoryStore:
     def read(self, commit=None) -> DataFrame:
         commit = commit or self.latest_commit()
         if commit is None:
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+            return literal_rows(self.spark, HISTORY_SCHEMA, [])
         return self.spark.read.parquet(commit["path"]).select(*HISTORY_COLUMNS)
 
     def last_run(self):
@@ -81,7 +82,7 @@ class HistoryStore:
     # -- writing -------------------------------------------------------------
     def _commit(self, generation: int, last_run, runs, path: str) -> None:
         row = (generation, last_run, list(runs), path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        literal_rows(self.spark, COMMIT_SCHEMA, [row]).coalesce(1).write.mode("append").parquet(
             self.commits_path
         )
         self._latest = Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), row)))

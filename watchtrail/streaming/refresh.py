@@ -35,6 +35,7 @@ from watchtrail.schemas import EXPECTED_FILES, panel_schema
 from watchtrail.session import work_folder
 from watchtrail.sources.csv_io import read_panel_csv, write_panel_csv
 from watchtrail.sources.history_store import HistoryStore
+from watchtrail.sources.literal_rows import literal_rows
 from watchtrail.sources.tables import Feeds, read_table
 
 DELIVERY_SCHEMA = T.StructType(
@@ -143,7 +144,7 @@ class DeliveryApplier:
 
     def _record(self, row, status, missing, batch_id):
         rec = [(row["delivery_id"], row["run_date"], row["landed_at"], status, missing, batch_id)]
-        self.spark.createDataFrame(rec, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
+        literal_rows(self.spark, AUDIT_SCHEMA, rec).coalesce(1).write.mode("append").parquet(self.audit_path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Manifests are control rows (a handful per month), read to the driver
