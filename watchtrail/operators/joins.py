@@ -1,19 +1,18 @@
-"""A full outer equi-join that stays balanced when one key of one side is hot.
+"""A left outer equi-join whose both sides can be split when one key is hot.
 
-Spark's adaptive execution splits a skewed partition of the streamed side of
-a left outer join (and of either side of an inner join), but it cannot split
-either side of a full outer join.  The alias feed can hold one entity with a
-large share of all lines, so the full join of entity rows with aliases is
-written as
+Spark's adaptive execution splits a skewed partition of either side of an
+inner join, but only the streamed (left) side of a left outer join.  A feed
+may hold many copies of one line, so a left join whose right side can be hot
+is written as
 
-    right LEFT JOIN left            -- every right row, matched or not
+    left INNER JOIN right           -- every match, splittable on both sides
     UNION ALL
     left LEFT ANTI JOIN keys(right) -- left rows with no right row at all
 
-The hot side is streamed and splittable, and ``keys(right)`` is a distinct
-key set pre-aggregated map-side, so the anti join shuffles keys only.  The
-two uses of ``left`` share one shuffle (Spark reuses the exchange).  Keys
-compare with SQL equality: a null key never matches.
+``keys(right)`` is a distinct key set pre-aggregated map-side, so the anti
+join shuffles keys only, and the two uses of ``left`` share one shuffle
+(Spark reuses the exchange).  Keys compare with SQL equality: a null key
+never matches.
 """
 
 from __future__ import annotations
@@ -21,11 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def full_join(left: DataFrame, right: DataFrame, on, right_keys: DataFrame | None = None) -> DataFrame:
-    """``left FULL OUTER JOIN right USING (on)``; unmatched rows keep their own key."""
+def split_left_join(left: DataFrame, right: DataFrame, on, right_keys: DataFrame | None = None) -> DataFrame:
+    """``left LEFT OUTER JOIN right USING (on)``, balanced for hot keys on either side."""
     on = list(on)
     if right_keys is None:
         right_keys = right.select(*on).distinct()
-    every_right = right.join(left, on, "left")
-    left_only = left.join(right_keys, on, "left_anti")
-    return every_right.unionByName(left_only, allowMissingColumns=True)
+    matched = left.join(right, on, "inner")
+    unmatched = left.join(right_keys, on, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)

@@ -5,8 +5,7 @@ result full-outer-joins aliases (an alias of an entity without a main line
 keeps its key, other columns null), and that left-joins comments.  Lines are
 kept byte for byte and repeated lines multiply rows.  Joining on
 ``(run_date, list_name, Ent_num)`` builds the snapshots of many runs in the
-same pass.  The full join with aliases is written so that a hot entity's
-alias lines can be split across tasks (see ``watchtrail.operators.joins``).
+same pass.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtrail.operators.joins import full_join
+from watchtrail.operators.joins import split_left_join
 from watchtrail.schemas import (
     ADDRESS_COLUMNS,
     ALIAS_COLUMNS,
@@ -36,19 +35,37 @@ def list_category(list_name: Column) -> Column:
 
 
 def build_snapshot(feeds: Feeds, run_date=None, keep_list_name: bool = False) -> DataFrame:
-    """Snapshot rows of one run (``run_date``) or of every landed run (``None``)."""
+    """Snapshot rows of one run (``run_date``) or of every landed run (``None``).
+
+    Comments attach by key only, so they are joined to the entity rows
+    before the alias fan-out, and the alias product, the largest
+    intermediate, is produced last and never shuffled again:
+
+    * ``X``  = main lines with their addresses;
+    * ``XC`` = ``X`` with its comments;
+    * ``E``  = ``XC`` plus comment-only rows for keys without main lines (so an
+      alias of such an entity still gains its comment, never an address);
+    * result = every alias line left-joined to ``E``, plus the ``XC`` rows of
+      entities without aliases.
+
+    Address and comment lines sit in inner joins and alias lines on the
+    streamed side of a left join, where adaptive execution can split a hot key.
+    """
     main = feeds.kept("main", run_date).select("run_date", "list_name", *MAIN_COLUMNS)
     address = feeds.kept("address", run_date).select(*RUN_KEY, *ADDRESS_COLUMNS[1:])
     alias = feeds.kept("alias", run_date).select(*RUN_KEY, *ALIAS_COLUMNS[1:])
     comments = feeds.kept("comments", run_date).select(*RUN_KEY, "Remarks_cont")
 
-    # Left joins stream the side that carries the fan-out (main lines, then
-    # the alias rows), which adaptive execution can split when a key is hot.
-    with_address = main.join(address, RUN_KEY, "left")
-    with_alias = full_join(with_address, alias, RUN_KEY)
-    with_comments = with_alias.join(comments, RUN_KEY, "left")
+    main_keys = main.select(*RUN_KEY).distinct()
+    x = split_left_join(main, address, RUN_KEY)
+    xc = split_left_join(x, comments, RUN_KEY)
+    comment_only = comments.join(main_keys, RUN_KEY, "left_anti")
+    entity_rows = xc.unionByName(comment_only, allowMissingColumns=True)
+    with_alias = alias.join(entity_rows, RUN_KEY, "left")
+    no_alias = xc.join(alias.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
+    out = with_alias.unionByName(no_alias, allowMissingColumns=True)
 
-    out = with_comments.withColumns(
+    out = out.withColumns(
         {"Program_cat": list_category(F.col("list_name")), "Rep_date": F.col("run_date")}
     )
     cols = SNAPSHOT_COLUMNS + (["list_name"] if keep_list_name else [])
