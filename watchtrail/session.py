@@ -13,19 +13,38 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Session settings the jobs are designed for.  Adaptive execution re-plans
+# joins from runtime sizes (broadcasting a side only when it is measured to
+# be small) and splits skewed join partitions.  Union output partitioning is
+# turned off so that a union feeding a join is shuffled at the join; only a
+# shuffled input can have its hot partitions split, and the snapshot's joins
+# take unions of matched and unmatched rows as input.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.unionOutputPartitioning": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure_session(spark: SparkSession) -> SparkSession:
+    """Apply ``SCALE_SETTINGS`` to a session (call once on a cluster session)."""
+    for key, value in SCALE_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def local_session(cores: int = 8, app: str = "watchtrail") -> SparkSession:
     """A local session configured the way the jobs expect (AQE on, UTC, no UI)."""
-    return (
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(cores))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    return configure_session(builder.getOrCreate())
 
 
 def checkpoint_root(spark: SparkSession) -> str:
