@@ -41,18 +41,24 @@ def history_calendar(history: DataFrame) -> Column:
 
 def panel_from_records(records: DataFrame, dates: Column, group: str = "Country") -> DataFrame:
     """Dense ``group`` x date panel from listing records and a sorted calendar."""
-    on_calendar = F.array_contains(dates, F.col("Date"))
-    added = records.select(group, F.col("add_date").alias("Date"), F.lit(1).alias("_e"), F.lit(0).alias("_r"))
-    removed = records.filter(F.col("removal_date").isNotNull()).select(
-        group, F.col("removal_date").alias("Date"), F.lit(0).alias("_e"), F.lit(1).alias("_r")
+    # Each record yields its addition and, when removed, its removal from one
+    # pass over the distinct records (one shuffle of the history, not two).
+    event = F.explode(
+        F.array(
+            F.struct(F.col("add_date").alias("Date"), F.lit(1).alias("_e"), F.lit(0).alias("_r")),
+            F.struct(F.col("removal_date").alias("Date"), F.lit(0).alias("_e"), F.lit(1).alias("_r")),
+        )
+    ).alias("_ev")
+    events = (
+        records.select(group, event)
+        .select(group, "_ev.Date", "_ev._e", "_ev._r")
+        .filter(F.col("Date").isNotNull() & F.array_contains(dates, F.col("Date")))
     )
     grid = records.select(group).distinct().select(
         group, F.explode(dates).alias("Date"), F.lit(0).alias("_e"), F.lit(0).alias("_r")
     )
     counts = (
-        added.unionByName(removed)
-        .filter(on_calendar)
-        .unionByName(grid)
+        events.unionByName(grid)
         .groupBy(group, "Date")
         .agg(F.sum("_e").cast("bigint").alias("_entries"), F.sum("_r").cast("bigint").alias("removals"))
     )

@@ -55,15 +55,18 @@ def run_flows(present: DataFrame, runs: Column, group: str = "Country") -> DataF
     )
     starts = (run > 1) & (F.col("_prev").isNull() | (F.col("_prev") != run - 1))
     ends = (run < F.size(runs)) & (F.col("_next").isNull() | (F.col("_next") != run + 1))
-    listed = marked.select(
-        group,
-        "_run",
-        F.lit(1).alias("_lv"),
-        starts.cast("int").alias("_add"),
-        F.lit(0).alias("_rem"),
-    )
-    removed = marked.filter(ends).select(
-        group, (run + 1).alias("_run"), F.lit(0).alias("_lv"), F.lit(0).alias("_add"), F.lit(1).alias("_rem")
+    # One pass over the marked rows: the member itself at its run, and the
+    # end of its spell at the following run when the spell ends there.
+    events = F.explode(
+        F.array(
+            F.struct(run.alias("_run"), F.lit(1).alias("_lv"), starts.cast("int").alias("_add"), F.lit(0).alias("_rem")),
+            F.when(ends, F.struct((run + 1).alias("_run"), F.lit(0).alias("_lv"), F.lit(0).alias("_add"), F.lit(1).alias("_rem"))),
+        )
+    ).alias("_ev")
+    flows = (
+        marked.select(group, events)
+        .filter(F.col("_ev").isNotNull())
+        .select(group, "_ev._run", "_ev._lv", "_ev._add", "_ev._rem")
     )
     groups = present.select(group).distinct()
     grid = groups.select(
@@ -74,8 +77,7 @@ def run_flows(present: DataFrame, runs: Column, group: str = "Country") -> DataF
         F.lit(0).alias("_rem"),
     )
     return (
-        listed.unionByName(removed)
-        .unionByName(grid)
+        flows.unionByName(grid)
         .groupBy(group, "_run")
         .agg(
             F.sum("_lv").cast("bigint").alias("levels"),

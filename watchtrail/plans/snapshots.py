@@ -316,16 +316,20 @@ def alias_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
     marked = _next_prev(present, ["Ent_num", "Alt_num"], runs)
     run = F.col("_run")
-    gained = marked.filter((run > 1) & (F.col("_prev").isNull() | (F.col("_prev") != run - 1))).select(
-        "Ent_num", "_run", F.lit(1).alias("_g"), F.lit(0).alias("_l")
-    )
-    lost = marked.filter((run < F.size(runs)) & (F.col("_next").isNull() | (F.col("_next") != run + 1))).select(
-        "Ent_num", (run + 1).alias("_run"), F.lit(0).alias("_g"), F.lit(1).alias("_l")
-    )
+    starts = (run > 1) & (F.col("_prev").isNull() | (F.col("_prev") != run - 1))
+    ends = (run < F.size(runs)) & (F.col("_next").isNull() | (F.col("_next") != run + 1))
+    # One pass: an alias gained at its run, and lost at the run after it ends.
+    event = F.explode(
+        F.array(
+            F.when(starts, F.struct(run.alias("_run"), F.lit(1).alias("_g"), F.lit(0).alias("_l"))),
+            F.when(ends, F.struct((run + 1).alias("_run"), F.lit(0).alias("_g"), F.lit(1).alias("_l"))),
+        )
+    ).alias("_ev")
     return (
-        gained.unionByName(lost)
-        .groupBy("_run", "Ent_num")
-        .agg(F.sum("_g").cast("bigint").alias("gained"), F.sum("_l").cast("bigint").alias("lost"))
+        marked.select("Ent_num", event)
+        .filter(F.col("_ev").isNotNull())
+        .groupBy("_ev._run", "Ent_num")
+        .agg(F.sum("_ev._g").cast("bigint").alias("gained"), F.sum("_ev._l").cast("bigint").alias("lost"))
         .select(run_at(runs, F.col("_run")).alias("run_date"), "Ent_num", "gained", "lost")
     )
 
@@ -460,12 +464,19 @@ def run_changes(spark: SparkSession, folder: str) -> DataFrame:
     w = Window.partitionBy(*key).orderBy("_run")
     marked = listed.withColumns({"_prev": F.lag("_run").over(w), "_next": F.lead("_run").over(w)})
     run = F.col("_run")
-    added = marked.filter((run > 1) & (F.col("_prev").isNull() | (F.col("_prev") != run - 1))).select(
-        "list_name", "_run", F.lit(1).alias("_a"), F.lit(0).alias("_d"), F.lit(0).alias("_c")
+    starts = (run > 1) & (F.col("_prev").isNull() | (F.col("_prev") != run - 1))
+    ends = (run < F.size(runs)) & (F.col("_next").isNull() | (F.col("_next") != run + 1))
+    event = F.explode(
+        F.array(
+            F.when(starts, F.struct(run.alias("_run"), F.lit(1).alias("_a"), F.lit(0).alias("_d"))),
+            F.when(ends, F.struct((run + 1).alias("_run"), F.lit(0).alias("_a"), F.lit(1).alias("_d"))),
+        )
+    ).alias("_ev")
+    moves = (
+        marked.select("list_name", event)
+        .filter(F.col("_ev").isNotNull())
+        .select("list_name", "_ev._run", "_ev._a", "_ev._d", F.lit(0).alias("_c"))
     )
-    dropped = marked.filter(
-        (run < F.size(runs)) & (F.col("_next").isNull() | (F.col("_next") != run + 1))
-    ).select("list_name", (run + 1).alias("_run"), F.lit(0).alias("_a"), F.lit(1).alias("_d"), F.lit(0).alias("_c"))
 
     # Entities listed in a run and the run before: compare their sets of line digests.
     both = marked.filter(F.col("_prev") == run - 1).select(*key, "_run")
@@ -492,8 +503,7 @@ def run_changes(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(0).alias("_c"),
     ).filter(F.col("_run") <= F.size(runs))
     return (
-        added.unionByName(dropped)
-        .unionByName(changed)
+        moves.unionByName(changed)
         .unionByName(grid)
         .groupBy("list_name", "_run")
         .agg(
