@@ -66,3 +66,32 @@ def test_stream_equals_fold_and_survives_restart(spark, small):
     assert audit.filter(F.col("status") == "applied").count() == 3
     assert audit.select("delivery_id").distinct().count() == audit.count() == 6
     assert again.latest_commit(refresh=True)["generation"] == 3
+
+
+def test_stream_over_landed_deliveries_equals_fold_of_applied_runs(spark, small):
+    import glob
+    import os
+
+    import duckdb
+
+    from tests.compare import _norm
+    from watchtrail.plans import history as history_plans
+    from watchtrail.schemas import HISTORY_COLUMNS
+    from watchtrail.streaming import refresh
+
+    applied = [
+        r.run_date
+        for r in refresh.delivery_audit(spark, small).filter("status = 'applied'").orderBy("landed_at", "delivery_id").collect()
+    ]
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(small, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
+    con.execute("CREATE TABLE h AS SELECT * FROM saved_history")
+    for run in applied:
+        con.execute("CREATE OR REPLACE TABLE h2 AS " + history_plans.update_history_sql("h", run.isoformat()))
+        con.execute("CREATE OR REPLACE TABLE h AS SELECT * FROM h2")
+    want = sorted(
+        [tuple(_norm(x) for x in row) for row in con.execute("SELECT " + ", ".join(HISTORY_COLUMNS) + " FROM h").fetchall()],
+        key=_key,
+    )
+    assert sorted(rows_of(refresh.stream_refresh(spark, small)), key=_key) == want

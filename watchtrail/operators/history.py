@@ -141,7 +141,11 @@ def update_history(history: DataFrame, snapshot: DataFrame, run_date) -> DataFra
 
 
 def apply_runs(
-    history: DataFrame | None, snapshots: DataFrame, runs: Column, listed: DataFrame | None = None
+    history: DataFrame | None,
+    snapshots: DataFrame,
+    runs: Column,
+    listed: DataFrame | None = None,
+    with_run_numbers: bool = False,
 ) -> DataFrame:
     """Apply every run of the calendar ``runs`` to ``history`` in one pass.
 
@@ -154,6 +158,12 @@ def apply_runs(
     ``listed`` optionally gives the ``(Ent_num, Country, Rep_date)`` rows of
     the snapshots from a cheaper source (main and address lines only); by
     default they are taken from ``snapshots``.
+
+    With ``with_run_numbers`` the result keeps ``_run`` (the calendar number
+    of the run that first saw the version, 0 for stored rows) and
+    ``_closed_at`` (the number of the run that gave it its removal date, null
+    when stored or still open), from which ``history_after`` derives the
+    history after any prefix of the calendar.
     """
     n_runs = F.size(runs)
     snap = keyed(stamp_run(snapshots, F.col("Rep_date")))
@@ -222,12 +232,15 @@ def apply_runs(
         *PAIR,
         "_run",
         "_orig",
+        "_end",
         F.when(F.col("_end") < n_runs, run_at(runs, F.col("_end") + 1)).alias("_gap"),
         "_newest",
     )
 
     out = versions.join(timeline, PAIR + ["_run"], "inner")
     closing = F.least(F.col("_gap"), next_month_end(F.col("_newest")))
+    closed_at = F.when(F.col("removal_date").isNull() & F.col("_gap").isNotNull(), F.col("_end") + 1)
+    extra = [F.col("_run"), closed_at.alias("_closed_at")] if with_run_numbers else []
     return out.select(
         *VERSION_COLUMNS,
         "Rep_date",
@@ -235,6 +248,25 @@ def apply_runs(
             "removal_date"
         ),
         F.col("_orig").alias("add_date"),
+        *extra,
+    )
+
+
+def history_after(applied: DataFrame, n_runs: int) -> DataFrame:
+    """The history after the first ``n_runs`` runs of an ``apply_runs`` result.
+
+    A version belongs to it when first seen by then; a removal given at a
+    later run is still open.  Islands that close by run ``n_runs`` lie wholly
+    inside the prefix, so their removal dates are the same as in the full
+    result, and every pair's add date is fixed by its first run.
+    """
+    return applied.filter(F.col("_run") <= n_runs).select(
+        *VERSION_COLUMNS,
+        "Rep_date",
+        F.when(
+            F.col("_closed_at").isNull() | (F.col("_closed_at") <= n_runs), F.col("removal_date")
+        ).alias("removal_date"),
+        "add_date",
     )
 
 

@@ -35,6 +35,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("runs", T.ArrayType(T.DateType()), True),
         T.StructField("path", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("source", T.StringType(), True),
     ]
 )
 
@@ -80,8 +81,18 @@ class HistoryStore:
         return None if c is None else c["last_run"]
 
     # -- writing -------------------------------------------------------------
-    def _commit(self, generation: int, last_run, runs, path: str) -> None:
-        row = (generation, last_run, list(runs), path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    def applied(self):
+        """``(runs, sources)`` of every generation after the first: what jobs have applied."""
+        commits = self._commits()
+        if commits is None:
+            return [], set()
+        rows = commits.filter(F.col("generation") > 0).select("runs", "source").collect()
+        runs = sorted({r for row in rows for r in (row["runs"] or [])})
+        return runs, {row["source"] for row in rows if row["source"] is not None}
+
+    def _commit(self, generation: int, last_run, runs, path: str, source=None) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = (generation, last_run, list(runs), path, now, source)
         literal_rows(self.spark, COMMIT_SCHEMA, [row]).coalesce(1).write.mode("append").parquet(
             self.commits_path
         )
@@ -92,13 +103,17 @@ class HistoryStore:
         if self.latest_commit() is None:
             self._commit(0, last_run, [], path)
 
-    def write(self, history: DataFrame, runs) -> int:
-        """Write ``history`` as the next generation, covering ``runs``; return its number."""
+    def write(self, history: DataFrame, runs, source: str | None = None) -> int:
+        """Write ``history`` as the next generation, covering ``runs``; return its number.
+
+        ``source`` names what produced it (for example a delivery), so a
+        restarted job can tell what it has already applied.
+        """
         runs = sorted(runs)
         prev = self.latest_commit()
         generation = 0 if prev is None else prev["generation"] + 1
         path = f"{self.root}/generations/g={generation:06d}-{uuid.uuid4().hex[:8]}"
         history.select(*HISTORY_COLUMNS).write.mode("errorifexists").parquet(path)
         last = runs[-1] if runs else (None if prev is None else prev["last_run"])
-        self._commit(generation, last, runs, path)
+        self._commit(generation, last, runs, path, source)
         return generation

@@ -10,26 +10,29 @@ the runs its manifests announce, in landing order (ties by manifest id):
 * one whose run was already applied is skipped as ``repeated``;
 * one whose run is earlier than an applied run is skipped as ``late``
   (a late run is repaired by a catch-up or backfill, not by the stream);
-* otherwise the run's snapshot is merged into the latest history generation,
-  the new generation is committed and the panel is rewritten.
+* otherwise the run is applied: committed as its own history generation,
+  after which the panel is rewritten.
 
-Progress lives in two places that survive a restart: the stream checkpoint
-(which manifests were read) and the history store's commit log plus an
-audit table of every decision (which manifests were acted on).  A replayed
-micro-batch finds its manifests in the audit table and does nothing twice.
+Progress lives in places that survive a restart: the stream checkpoint
+(which manifests were read), the history store's commit log (which
+delivery produced each generation) and an audit table of every decision.
+A replayed micro-batch finds its manifests there and does nothing twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from watchtrail.operators.history import apply_runs, history_after
 from watchtrail.operators.history import update_history as merge_run
 from watchtrail.operators.panel import build_panel as panel_of
 from watchtrail.operators.snapshot import build_snapshot as snapshot_of
+from watchtrail.operators.snapshot import listed_countries
 from watchtrail.plans.history import seeded_store
 from watchtrail.schemas import EXPECTED_FILES, panel_schema
 from watchtrail.session import work_folder
@@ -114,16 +117,27 @@ FROM r
 
 
 class DeliveryApplier:
-    """The ``foreachBatch`` body: applies a micro-batch's manifests to the store."""
+    """The ``foreachBatch`` body: applies a micro-batch's manifests to the store.
+
+    Decisions are made first, from manifest metadata alone, in landing order.
+    The runs to apply are then merged: one run with the monthly merge, several
+    runs (a catch-up after an outage) in one pass, from which each run's
+    generation is a filtered projection.  Every applied run is committed as
+    its own generation, named by its delivery, and the panel is rewritten
+    after each one.  The decisions of the batch are appended to the audit
+    table at the end; a delivery found in the commit log is never applied
+    again, even when its audit row was not written before a stop.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, store: HistoryStore, audit_path: str, panel_path: str):
+    def __init__(self, spark: SparkSession, folder: str, store: HistoryStore, audit_path: str, panel_path: str, work: str):
         self.spark = spark
         self.feeds = Feeds(spark, folder)
         self.store = store
         self.audit_path = audit_path
         self.panel_path = panel_path
+        self.work = work
 
-    def _decided(self):
+    def _audited(self):
         try:
             return {r[0] for r in self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path).select("delivery_id").collect()}
         except Exception as exc:
@@ -131,20 +145,30 @@ class DeliveryApplier:
                 return set()
             raise
 
-    def _applied_runs(self):
-        try:
-            rows = self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path).filter(
-                F.col("status") == "applied"
-            ).select("run_date").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted(r[0] for r in rows)
-
-    def _record(self, row, status, missing, batch_id):
-        rec = [(row["delivery_id"], row["run_date"], row["landed_at"], status, missing, batch_id)]
-        literal_rows(self.spark, AUDIT_SCHEMA, rec).coalesce(1).write.mode("append").parquet(self.audit_path)
+    @staticmethod
+    def _source(delivery_id) -> str:
+        return f"delivery {delivery_id}"
+
+    def _commit_run(self, history: DataFrame, row) -> None:
+        self.store.write(history, [row["run_date"]], source=self._source(row["delivery_id"]))
+        write_panel_csv(panel_of(self.store.read()), self.panel_path)
+
+    def _apply(self, rows) -> None:
+        runs = [r["run_date"] for r in rows]
+        last = self.store.last_run()
+        if len(runs) == 1 or (last is not None and runs[0] <= last):
+            for row in rows:
+                run = row["run_date"]
+                self._commit_run(merge_run(self.store.read(), snapshot_of(self.feeds, run), run), row)
+            return
+        calendar = F.array(*[F.lit(r) for r in runs])
+        listed = listed_countries(self.feeds).withColumnRenamed("run_date", "Rep_date")
+        merged = apply_runs(self.store.read(), snapshot_of(self.feeds), calendar, listed, with_run_numbers=True)
+        table = f"{self.work}/merged/{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(table)
+        merged = self.spark.read.parquet(table)
+        for k, row in enumerate(rows, start=1):
+            self._commit_run(history_after(merged, k), row)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Manifests are control rows (a handful per month), read to the driver
@@ -153,13 +177,16 @@ class DeliveryApplier:
             "delivery_id", "run_date", "landed_at", "missing"
         ).collect()
         manifests = sorted(manifests, key=lambda r: (r["landed_at"] or dt.datetime.min, r["delivery_id"]))
-        decided = self._decided()
-        applied = self._applied_runs()
+        audited = self._audited()
+        applied, sources = self.store.applied()
+        decisions, to_apply = [], []
         for row in manifests:
-            if row["delivery_id"] in decided:
+            if row["delivery_id"] in audited:
                 continue
             run = row["run_date"]
-            if row["missing"]:
+            if self._source(row["delivery_id"]) in sources:
+                status = "applied"
+            elif row["missing"]:
                 status = "incomplete"
             elif run in applied:
                 status = "repeated"
@@ -167,12 +194,14 @@ class DeliveryApplier:
                 status = "late"
             else:
                 status = "applied"
-                history = merge_run(self.store.read(), snapshot_of(self.feeds, run), run)
-                self.store.write(history, [run])
-                write_panel_csv(panel_of(self.store.read()), self.panel_path)
+                to_apply.append(row)
                 applied.append(run)
-            self._record(row, status, list(row["missing"] or []), batch_id)
-            decided.add(row["delivery_id"])
+            decisions.append((row["delivery_id"], run, row["landed_at"], status, list(row["missing"] or []), batch_id))
+            audited.add(row["delivery_id"])
+        if to_apply:
+            self._apply(to_apply)
+        if decisions:
+            literal_rows(self.spark, AUDIT_SCHEMA, decisions).coalesce(1).write.mode("append").parquet(self.audit_path)
 
 
 def run_delivery_stream(
@@ -188,7 +217,7 @@ def run_delivery_stream(
     if manifest_glob:
         reader = reader.option("pathGlobFilter", manifest_glob)
     stream = reader.parquet(manifests_path)
-    applier = DeliveryApplier(spark, folder, store, f"{work}/audit", f"{work}/panel")
+    applier = DeliveryApplier(spark, folder, store, f"{work}/audit", f"{work}/panel", work)
     query = (
         stream.writeStream.foreachBatch(applier)
         .option("checkpointLocation", f"{work}/checkpoint")
