@@ -63,5 +63,8 @@ def test_archive_rebuild_replaces_only_that_run(spark, small):
     assert sorted(rows_of(rebuilt), key=_key) == want
     again = jobs.archive_runs(spark, small, path, ["2024-05-31"]).select(*SNAPSHOT_COLUMNS)
     assert sorted(rows_of(again), key=_key) == want
-    runs = {r[0] for r in spark.read.parquet(path).select("Rep_date").distinct().collect()}
+    runs = {r[0] for r in jobs.read_archive(spark, path).select("Rep_date").distinct().collect()}
     assert len(runs) == 24
+    # The rebuilt run's first version is still on storage, no longer current.
+    pointers = spark.read.parquet(f"{path}/pointers")
+    assert pointers.filter(F.col("key") == "2024-05-31").count() == 3

@@ -13,11 +13,10 @@ from watchtrail.schemas import HISTORY_COLUMNS, MAIN_COLUMNS, panel_schema
 from watchtrail.session import work_folder
 from watchtrail.sources.csv_io import (
     read_feed_csv,
+    PanelExport,
     read_history_csv,
-    read_panel_csv,
     write_feed_csv,
     write_history_csv,
-    write_panel_csv,
 )
 from watchtrail.sources.tables import read_table
 
@@ -48,10 +47,9 @@ HISTORY_CSV_ROUNDTRIP_SQL = f"SELECT {', '.join(HISTORY_COLUMNS)} FROM saved_his
 
 def panel_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the country panel as one CSV with a header and read it back typed."""
-    out = work_folder(spark, "panel-csv")
-    panel = panel_of(read_table(spark, folder, "saved_history"))
-    write_panel_csv(panel, out)
-    return read_panel_csv(spark, out, panel_schema("Country"))
+    export = PanelExport(spark, work_folder(spark, "panel-csv"), panel_schema("Country"))
+    export.write(panel_of(read_table(spark, folder, "saved_history")))
+    return export.read()
 
 
 def _panel_roundtrip_sql() -> str:

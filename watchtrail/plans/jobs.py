@@ -11,7 +11,9 @@ from watchtrail.operators.snapshot import build_snapshot as snapshot_of
 from watchtrail.plans.history import FIRST_NEW_RUN, apply_run, seeded_store
 from watchtrail.schemas import EXPECTED_FILES, LIST_NAMES, panel_schema
 from watchtrail.session import work_folder
-from watchtrail.sources.csv_io import read_panel_csv, write_panel_csv
+from watchtrail.sources.csv_io import PanelExport
+from watchtrail.sources.literal_rows import literal_rows
+from watchtrail.sources.publish import Published
 from watchtrail.sources.history_store import HistoryStore
 from watchtrail.sources.tables import Feeds, read_table
 
@@ -39,16 +41,17 @@ def check_run_complete(spark: SparkSession, folder: str, run_date) -> None:
         raise RunRefused(f"run {run_date}: no main lines for list(s) {missing}")
 
 
-def refresh(spark: SparkSession, folder: str, store: HistoryStore, run_date, panel_path: str) -> DataFrame:
-    """The month-end job on an existing store: check, merge, commit, write the panel.
+def refresh(spark: SparkSession, folder: str, store: HistoryStore, run_date, panel_root: str) -> DataFrame:
+    """The month-end job on an existing store: check, merge, commit, publish the panel.
 
     Rerunning it with the same run and store applies nothing twice and
-    rewrites the same panel.
+    publishes the same panel again.
     """
     check_run_complete(spark, folder, run_date)
     history = apply_run(store, Feeds(spark, folder), run_date)
-    write_panel_csv(panel_of(history), panel_path)
-    return read_panel_csv(spark, panel_path, panel_schema("Country"))
+    export = PanelExport(spark, panel_root, panel_schema("Country"))
+    export.write(panel_of(history))
+    return export.read()
 
 
 def monthly_refresh(spark: SparkSession, folder: str, run_date: str = FIRST_NEW_RUN) -> DataFrame:
@@ -58,23 +61,42 @@ def monthly_refresh(spark: SparkSession, folder: str, run_date: str = FIRST_NEW_
     return refresh(spark, folder, store, run_date, f"{root}/panel")
 
 
-def archive_runs(spark: SparkSession, folder: str, path: str, run_dates=None) -> DataFrame:
-    """Write (or rebuild) snapshots partitioned by run date; returns the archive.
+def archive_runs(spark: SparkSession, folder: str, root: str, run_dates=None) -> DataFrame:
+    """Write (or rebuild) the snapshots of runs into an archive; returns the archive.
 
-    Only the partitions of the runs written are replaced (dynamic partition
-    overwrite: files go to a staging folder and each run's folder is swapped
-    in whole, so a reader never sees half a run).
+    Each run's rows go to their own folder (one partition per run date) in a
+    single write; pointer rows appended afterwards make them the current
+    version of those runs.  Rebuilding a run replaces exactly that run, a
+    reader never sees half a run, and nothing is deleted.
     """
-    snap = snapshot_of(Feeds(spark, folder))
-    if run_dates is not None:
-        snap = snap.filter(F.col("Rep_date").isin([F.lit(str(d)).cast("date") for d in run_dates]))
-    (
-        snap.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("Rep_date")
-        .parquet(path)
-    )
-    return spark.read.parquet(path)
+    feeds = Feeds(spark, folder)
+    snap = snapshot_of(feeds)
+    if run_dates is None:
+        # One date per landed run: a short list that names the pointers.
+        run_dates = [r[0] for r in feeds.raw("main").select("run_date").distinct().collect() if r[0] is not None]
+    run_dates = sorted(_as_date(d) for d in run_dates)
+    snap = snap.filter(F.col("Rep_date").isin([F.lit(d) for d in run_dates]))
+    archive = Published(spark, root)
+
+    def write(path):
+        snap.withColumn("_run", F.col("Rep_date")).write.partitionBy("_run").parquet(path)
+
+    archive.publish_many(write, {d.isoformat(): f"_run={d.isoformat()}" for d in run_dates})
+    return read_archive(spark, root)
+
+
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Current version of every archived run, as one table."""
+    from watchtrail.schemas import SNAPSHOT_SCHEMA
+
+    df = Published(spark, root).read(lambda paths: spark.read.schema(SNAPSHOT_SCHEMA).parquet(*paths))
+    return df if df is not None else literal_rows(spark, SNAPSHOT_SCHEMA, [])
+
+
+def _as_date(value):
+    import datetime as dt
+
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
 def snapshot_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,13 +124,14 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_panel_csv(df: DataFrame, path: str) -> None:
-    """Write a panel as one CSV file with a header, replacing any previous export.
+    """Write a panel as one CSV file with a header into a new folder ``path``.
 
     A panel has one row per group and month, so a single file stays small.
+    ``PanelExport`` publishes successive exports so each replaces the last.
     """
     (
         df.coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
@@ -143,3 +144,23 @@ def write_panel_csv(df: DataFrame, path: str) -> None:
 
 def read_panel_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return _reader(spark, schema, header=True).option("dateFormat", "yyyy-MM-dd").csv(path)
+
+
+class PanelExport:
+    """The current panel CSV export of a folder; each export replaces the last as a whole."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        from watchtrail.sources.publish import Published
+
+        self.spark = spark
+        self.schema = schema
+        self.published = Published(spark, root)
+
+    def write(self, panel: DataFrame) -> None:
+        self.published.publish("panel", lambda path: write_panel_csv(panel, path))
+
+    def read(self) -> DataFrame:
+        df = self.published.read(lambda paths: read_panel_csv(self.spark, paths[0], self.schema), ["panel"])
+        if df is None:
+            raise FileNotFoundError(f"no panel export under {self.published.root}")
+        return df

@@ -36,7 +36,7 @@ from watchtrail.operators.snapshot import listed_countries
 from watchtrail.plans.history import seeded_store
 from watchtrail.schemas import EXPECTED_FILES, panel_schema
 from watchtrail.session import work_folder
-from watchtrail.sources.csv_io import read_panel_csv, write_panel_csv
+from watchtrail.sources.csv_io import PanelExport
 from watchtrail.sources.history_store import HistoryStore
 from watchtrail.sources.literal_rows import literal_rows
 from watchtrail.sources.tables import Feeds, read_table
@@ -151,7 +151,7 @@ class DeliveryApplier:
 
     def _commit_run(self, history: DataFrame, row) -> None:
         self.store.write(history, [row["run_date"]], source=self._source(row["delivery_id"]))
-        write_panel_csv(panel_of(self.store.read()), self.panel_path)
+        PanelExport(self.spark, self.panel_path, panel_schema("Country")).write(panel_of(self.store.read()))
 
     def _apply(self, rows) -> None:
         runs = [r["run_date"] for r in rows]
@@ -243,4 +243,4 @@ def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def stream_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The country panel the streaming refresh leaves after the whole stream."""
     _, work = _stream(spark, folder)
-    return read_panel_csv(spark, f"{work}/panel", panel_schema("Country"))
+    return PanelExport(spark, f"{work}/panel", panel_schema("Country")).read()
