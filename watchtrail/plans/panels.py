@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from watchtrail.functions.countries import is_excluded, recode_country
 from watchtrail.operators.panel import build_panel as panel_of
-from watchtrail.operators.panel import history_calendar, listing_records as records_of, series
+from watchtrail.operators.panel import series
 from watchtrail.operators.runs import month_ends
 from watchtrail.plans.sql_common import EXCLUDED_SQL, RECODE_SQL, history_records_sql, panel_sql
 from watchtrail.schemas import PANEL_METRICS
