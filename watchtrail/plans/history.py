@@ -42,16 +42,15 @@ def update_history(spark: SparkSession, folder: str, run_date: str = FIRST_NEW_R
 def apply_run(store: HistoryStore, feeds: Feeds, run_date) -> DataFrame:
     """Merge one run into the store's latest generation and commit the result.
 
-    A run that the latest generation already includes is not applied again,
-    so a rerun changes nothing.
+    A run that an earlier generation of the store already applied is not
+    applied again, so a rerun changes nothing.  Any other run is merged by
+    the monthly rule, whatever its date.
     """
     run = _as_date(run_date)
-    commit = store.latest_commit()
-    if commit is not None and commit["last_run"] is not None and run <= commit["last_run"] and (
-        commit["generation"] > 0 or run in (commit["runs"] or []) or run == commit["last_run"]
-    ):
-        return store.read(commit)
-    merged = merge_run(store.read(commit), snapshot_of(feeds, run), run)
+    applied_runs, _ = store.applied()
+    if run in applied_runs:
+        return store.read()
+    merged = merge_run(store.read(), snapshot_of(feeds, run), run)
     store.write(merged, [run])
     return store.read()
 

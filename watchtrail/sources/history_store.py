@@ -114,6 +114,8 @@ class HistoryStore:
         generation = 0 if prev is None else prev["generation"] + 1
         path = f"{self.root}/generations/g={generation:06d}-{uuid.uuid4().hex[:8]}"
         history.select(*HISTORY_COLUMNS).write.mode("errorifexists").parquet(path)
-        last = runs[-1] if runs else (None if prev is None else prev["last_run"])
+        # The latest run the history includes never moves backwards.
+        known = [r for r in ([runs[-1]] if runs else []) + [None if prev is None else prev["last_run"]] if r is not None]
+        last = max(known) if known else None
         self._commit(generation, last, runs, path, source)
         return generation
