@@ -6,7 +6,14 @@ from watchtrail.functions.countries import (
     is_excluded,
     recode_country,
 )
-from watchtrail.functions.dates import is_month_end, next_month_end, period_labels, yrmon, yrqtr
+from watchtrail.functions.dates import (
+    is_month_end,
+    next_month_end,
+    period_labels,
+    removal_on_absence,
+    yrmon,
+    yrqtr,
+)
 from watchtrail.functions.keys import checked_key, kept_rows
 
 __all__ = [
@@ -19,6 +26,7 @@ __all__ = [
     "next_month_end",
     "period_labels",
     "recode_country",
+    "removal_on_absence",
     "yrmon",
     "yrqtr",
 ]

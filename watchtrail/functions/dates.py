@@ -25,3 +25,14 @@ def yrmon(d: Column) -> Column:
 
 def period_labels(d: Column):
     return yrqtr(d).alias("yrqtr"), yrmon(d).alias("yrmon")
+
+
+def removal_on_absence(last_seen: Column, removal: Column, run: Column) -> Column:
+    """Removal date the monthly merge gives a row at run ``run``.
+
+    A row that has no removal date and whose pair was last seen before the
+    run gets the earlier of the run and the month-end after ``last_seen``;
+    any other row keeps its removal date (a removal is never cleared).
+    """
+    closes = removal.isNull() & (last_seen < run)
+    return F.when(closes, F.least(run, next_month_end(last_seen))).otherwise(removal)

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtrail.functions.dates import next_month_end
+from watchtrail.functions.dates import next_month_end, removal_on_absence
 from watchtrail.operators.runs import run_at, run_number
 from watchtrail.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, PAIR, VERSION_COLUMNS
 
@@ -129,13 +129,10 @@ def update_history(history: DataFrame, snapshot: DataFrame, run_date) -> DataFra
 
     # A version without stored rows belongs to a pair first seen now (its add
     # date is the run) unless the pair has stored rows, whose add date wins.
-    closes = F.col("removal_date").isNull() & (F.col("_last") < r)
     return versions.select(
         *VERSION_COLUMNS,
         "Rep_date",
-        F.when(closes, F.least(r, next_month_end(F.col("_last"))))
-        .otherwise(F.col("removal_date"))
-        .alias("removal_date"),
+        removal_on_absence(F.col("_last"), F.col("removal_date"), r).alias("removal_date"),
         F.coalesce(F.col("_orig"), r).alias("add_date"),
     )
 
