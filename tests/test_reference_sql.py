@@ -50,6 +50,7 @@ CASES = [
     (snapshots.list_moves, snapshots.LIST_MOVES_SQL),
     (snapshots.run_changes, snapshots.RUN_CHANGES_SQL),
     (snapshots.snapshot_fanout, snapshots.SNAPSHOT_FANOUT_SQL),
+    (snapshots.program_changes, snapshots.PROGRAM_CHANGES_SQL),
 ]
 
 # Queries that never go through the snapshot join, so they also run on the
@@ -63,6 +64,7 @@ NO_SNAPSHOT = {
     refresh.delivery_audit, snapshots.feed_profile, snapshots.orphan_feed_rows,
     snapshots.history_dropouts, snapshots.current_entities, snapshots.entity_timeline,
     snapshots.alias_changes, snapshots.country_moves, snapshots.list_moves, snapshots.run_changes,
+    snapshots.program_changes,
 }
 
 

@@ -554,3 +554,35 @@ FROM grid g LEFT JOIN added a ON a.list_name = g.list_name AND a.i = g.i
 LEFT JOIN dropped d ON d.list_name = g.list_name AND d.i = g.i
 LEFT JOIN changed c ON c.list_name = g.list_name AND c.i = g.i
 """
+
+
+def program_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities whose program labels changed between their consecutive runs in one list.
+
+    Program labels are compared as the sorted set of distinct ``Program``
+    values of the entity's kept main lines in a run and list (a joined label
+    such as ``A] [B`` is one value).  Runs in which the entity is absent from
+    the list are skipped, as in ``list_moves``.
+    """
+    feeds = Feeds(spark, folder)
+    sets = (
+        feeds.kept("main", check_key=False)
+        .filter(F.col("Ent_num").isNotNull())
+        .groupBy("list_name", "Ent_num", "run_date")
+        .agg(F.sort_array(F.collect_set("Program")).alias("to_programs"))
+    )
+    w = Window.partitionBy("list_name", "Ent_num").orderBy("run_date")
+    sets = sets.withColumns({"prev_run": F.lag("run_date").over(w), "from_programs": F.lag("to_programs").over(w)})
+    return sets.filter(F.col("prev_run").isNotNull() & (F.col("from_programs") != F.col("to_programs"))).select(
+        "list_name", "Ent_num", "run_date", "prev_run", "from_programs", "to_programs"
+    )
+
+
+PROGRAM_CHANGES_SQL = """
+WITH s AS (SELECT list_name, Ent_num, run_date, list_sort(list_distinct(list(Program))) AS p
+           FROM list_main WHERE SDN_name IS NOT NULL AND Ent_num IS NOT NULL GROUP BY ALL),
+w AS (SELECT *, lag(run_date) OVER (PARTITION BY list_name, Ent_num ORDER BY run_date) AS prev_run,
+             lag(p) OVER (PARTITION BY list_name, Ent_num ORDER BY run_date) AS from_programs FROM s)
+SELECT list_name, Ent_num, run_date, prev_run, from_programs, p AS to_programs FROM w
+WHERE prev_run IS NOT NULL AND from_programs <> p
+"""
