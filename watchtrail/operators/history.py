@@ -83,7 +83,7 @@ def pick_order(first: Column, rep_date: Column, removal_date: Column) -> Column:
     return (first.cast("long") * _DAY_BITS + rep) * _DAY_BITS + rem
 
 
-def _pick_version(df: DataFrame, first: str, extra=()) -> DataFrame:
+def pick_versions(df: DataFrame, first: str, extra=()) -> DataFrame:
     """One row per version with ``first`` (source or run), Rep_date and removal
     date of its preferred row: lowest ``first``, then earliest Rep_date, then
     earliest removal date with nulls last.  ``extra`` adds aggregates."""
@@ -114,7 +114,7 @@ def update_history(history: DataFrame, snapshot: DataFrame, run_date) -> DataFra
 
     # One aggregation per version; the pair facts are rolled up from it, so
     # the snapshot join runs once and the pair roll-up reads one row per version.
-    versions = _pick_version(
+    versions = pick_versions(
         union,
         "_src",
         extra=(
@@ -172,7 +172,7 @@ def apply_runs(
         candidates = old.unionByName(candidates.withColumn("_run", F.col("_run").cast("int")))
     else:
         candidates = candidates.withColumn("_run", F.col("_run").cast("int"))
-    versions = _pick_version(candidates, "_run")
+    versions = pick_versions(candidates, "_run")
 
     # Per pair and run: present in the run, and whether a version was first seen there.
     if listed is None:

@@ -8,6 +8,8 @@ without a join or a global window.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,8 @@ def month_ends(first: Column, last: Column) -> Column:
     """Every month-end from the month of ``first`` to that of ``last``, inclusive."""
     months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
     return F.transform(months, lambda m: F.last_day(m))
+
+
+def as_date(value) -> dt.date:
+    """A run date given as ``datetime.date`` or ``'YYYY-MM-DD'`` text."""
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtrail.functions.dates import is_month_end, next_month_end
-from watchtrail.operators.history import _pick_version, apply_runs, keyed, pick_order
+from watchtrail.operators.history import pick_versions, apply_runs, keyed, pick_order
 from watchtrail.operators.history import update_history as merge_run
-from watchtrail.operators.runs import calendar
+from watchtrail.operators.runs import as_date, calendar
 from watchtrail.operators.snapshot import build_snapshot as snapshot_of
 from watchtrail.operators.snapshot import listed_countries
 from watchtrail.plans.sql_snapshot import snapshot_sql
@@ -46,7 +46,7 @@ def apply_run(store: HistoryStore, feeds: Feeds, run_date) -> DataFrame:
     applied again, so a rerun changes nothing.  Any other run is merged by
     the monthly rule, whatever its date.
     """
-    run = _as_date(run_date)
+    run = as_date(run_date)
     applied_runs, _ = store.applied()
     if run in applied_runs:
         return store.read()
@@ -55,12 +55,6 @@ def apply_run(store: HistoryStore, feeds: Feeds, run_date) -> DataFrame:
     return store.read()
 
 
-def _as_date(value):
-    import datetime as dt
-
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
-
-
 def update_history_sql(history: str, run_date: str) -> str:
     """Reference SQL of one monthly merge (DuckDB dialect)."""
     vcols = ", ".join(VERSION_COLUMNS)
@@ -317,7 +311,7 @@ def refresh_diff(spark: SparkSession, folder: str, run_date: str = FIRST_NEW_RUN
     new = merge_run(h, snapshot_of(Feeds(spark, folder), run_date), run_date)
     stored = keyed(h.select(*HISTORY_COLUMNS)).withColumn("_o", F.lit(0))
     order = pick_order(F.col("_o"), F.col("Rep_date"), F.col("removal_date"))
-    old = _pick_version(stored, "_o", extra=(F.min_by("add_date", order).alias("add_date"),)).select(
+    old = pick_versions(stored, "_o", extra=(F.min_by("add_date", order).alias("add_date"),)).select(
         *VERSION_COLUMNS,
         F.col("removal_date").alias("_old_removal"),
         F.col("add_date").alias("_old_add"),

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from watchtrail.operators.history import update_history as merge_run
 from watchtrail.operators.panel import build_panel as panel_of
+from watchtrail.operators.runs import as_date
 from watchtrail.operators.snapshot import build_snapshot as snapshot_of
 from watchtrail.plans.history import FIRST_NEW_RUN, apply_run, seeded_store
-from watchtrail.schemas import EXPECTED_FILES, LIST_NAMES, panel_schema
+from watchtrail.schemas import EXPECTED_FILES, LIST_NAMES, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, panel_schema
 from watchtrail.session import work_folder
 from watchtrail.sources.csv_io import PanelExport
 from watchtrail.sources.literal_rows import literal_rows
@@ -74,7 +75,7 @@ def archive_runs(spark: SparkSession, folder: str, root: str, run_dates=None) ->
     if run_dates is None:
         # One date per landed run: a short list that names the pointers.
         run_dates = [r[0] for r in feeds.raw("main").select("run_date").distinct().collect() if r[0] is not None]
-    run_dates = sorted(_as_date(d) for d in run_dates)
+    run_dates = sorted(as_date(d) for d in run_dates)
     snap = snap.filter(F.col("Rep_date").isin([F.lit(d) for d in run_dates]))
     archive = Published(spark, root)
 
@@ -87,22 +88,12 @@ def archive_runs(spark: SparkSession, folder: str, root: str, run_dates=None) ->
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """Current version of every archived run, as one table."""
-    from watchtrail.schemas import SNAPSHOT_SCHEMA
-
     df = Published(spark, root).read(lambda paths: spark.read.schema(SNAPSHOT_SCHEMA).parquet(*paths))
     return df if df is not None else literal_rows(spark, SNAPSHOT_SCHEMA, [])
 
 
-def _as_date(value):
-    import datetime as dt
-
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
-
-
 def snapshot_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots of every landed run as one table partitioned by run date."""
-    from watchtrail.schemas import SNAPSHOT_COLUMNS
-
     return archive_runs(spark, folder, work_folder(spark, "archive")).select(*SNAPSHOT_COLUMNS)
 
 
