@@ -6,6 +6,8 @@ The manifests are made up for the test; the feed lines come from the test tables
 import datetime as dt
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.compare import _key, rows_of
@@ -95,3 +97,39 @@ def test_stream_over_landed_deliveries_equals_fold_of_applied_runs(spark, small)
         key=_key,
     )
     assert sorted(rows_of(refresh.stream_refresh(spark, small)), key=_key) == want
+
+
+def test_stream_restart_after_a_stop_mid_batch(spark, small):
+    from watchtrail.streaming.refresh import DeliveryApplier
+
+    landing = tempfile.mkdtemp(prefix="manifests-")
+    manifests(spark).write.mode("overwrite").parquet(f"{landing}/m1")
+    work = tempfile.mkdtemp(prefix="stream-stop-")
+    store = seeded_store(spark, small, f"{work}/history")
+
+    original = DeliveryApplier._commit_run
+    calls = {"n": 0}
+
+    def stop_on_second(self, history, row):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped for the test")
+        return original(self, history, row)
+
+    DeliveryApplier._commit_run = stop_on_second
+    try:
+        with pytest.raises(Exception):
+            run_delivery_stream(spark, small, landing, store, work)
+    finally:
+        DeliveryApplier._commit_run = original
+    assert seeded_store(spark, small, f"{work}/history").latest_commit(refresh=True)["generation"] == 1
+
+    again = seeded_store(spark, small, f"{work}/history")
+    run_delivery_stream(spark, small, landing, again, work)
+    feeds = Feeds(spark, small)
+    runs = [dt.date(2024, 4, 30), dt.date(2024, 5, 31), dt.date(2024, 7, 31)]
+    want = fold_runs(read_table(spark, small, "saved_history"), build_snapshot(feeds), runs)
+    assert sorted(rows_of(again.read()), key=_key) == sorted(rows_of(want), key=_key)
+    assert again.latest_commit(refresh=True)["generation"] == 3
+    audit = spark.read.parquet(f"{work}/audit")
+    assert audit.count() == 6 and audit.filter(F.col("status") == "applied").count() == 3

@@ -8,6 +8,7 @@ any executor and cut long lineages.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,14 +49,18 @@ def local_session(cores: int = 8, app: str = "watchtrail") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When it is unset, a local-mode session (one machine) gets a fresh
+    temporary folder as its checkpoint folder; on a cluster it is an error,
+    since a machine-local folder is not shared by the executors.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by all executors")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="watchtrail-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by all executors"
-        )
     return root.rstrip("/")
 
 
