@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtrail.operators.panel import build_panel as panel_of
+from watchtrail.plans.panels import BUILD_PANEL_SQL
 from watchtrail.schemas import HISTORY_COLUMNS, MAIN_COLUMNS, panel_schema
 from watchtrail.session import work_folder
 from watchtrail.sources.csv_io import (
@@ -52,10 +53,4 @@ def panel_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return export.read()
 
 
-def _panel_roundtrip_sql() -> str:
-    from watchtrail.plans.panels import BUILD_PANEL_SQL
-
-    return BUILD_PANEL_SQL
-
-
-PANEL_CSV_ROUNDTRIP_SQL = _panel_roundtrip_sql()
+PANEL_CSV_ROUNDTRIP_SQL = BUILD_PANEL_SQL

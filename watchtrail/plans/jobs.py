@@ -9,7 +9,9 @@ from watchtrail.operators.history import update_history as merge_run
 from watchtrail.operators.panel import build_panel as panel_of
 from watchtrail.operators.runs import as_date
 from watchtrail.operators.snapshot import build_snapshot as snapshot_of
-from watchtrail.plans.history import FIRST_NEW_RUN, apply_run, seeded_store
+from watchtrail.plans.history import FIRST_NEW_RUN, apply_run, seeded_store, update_history_sql
+from watchtrail.plans.sql_common import history_records_sql, panel_sql
+from watchtrail.plans.sql_snapshot import snapshot_sql
 from watchtrail.schemas import EXPECTED_FILES, LIST_NAMES, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, panel_schema
 from watchtrail.session import work_folder
 from watchtrail.sources.csv_io import PanelExport
@@ -118,9 +120,6 @@ def panel_restatements(spark: SparkSession, folder: str, run_date: str = FIRST_N
 
 
 def _panel_restatements_sql() -> str:
-    from watchtrail.plans.history import update_history_sql
-    from watchtrail.plans.sql_common import history_records_sql, panel_sql
-
     def panel(table):
         return panel_sql(
             history_records_sql(table),
@@ -143,9 +142,6 @@ PANEL_RESTATEMENTS_SQL = _panel_restatements_sql()
 
 
 def _monthly_refresh_sql() -> str:
-    from watchtrail.plans.history import update_history_sql
-    from watchtrail.plans.sql_common import history_records_sql, panel_sql
-
     return f"""
 WITH newh AS ({update_history_sql('saved_history', FIRST_NEW_RUN)})
 {panel_sql(history_records_sql('newh'), "SELECT DISTINCT Rep_date AS Date FROM newh WHERE Rep_date IS NOT NULL").strip().replace('WITH recs AS', ', recs AS', 1)}
@@ -156,8 +152,6 @@ MONTHLY_REFRESH_SQL = _monthly_refresh_sql()
 
 
 def _snapshot_archive_sql() -> str:
-    from watchtrail.plans.sql_snapshot import snapshot_sql
-
     return snapshot_sql()
 
 
