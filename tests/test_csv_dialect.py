@@ -108,3 +108,15 @@ def test_history_export_roundtrip_with_awkward_text(spark):
     write_history_csv(src, out)
     back = read_history_csv(spark, out)
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_history_import_reads_by_header_name(spark):
+    root = tempfile.mkdtemp(prefix="historder-")
+    names = list(reversed(HISTORY_COLUMNS))
+    values = {c: "" for c in HISTORY_COLUMNS}
+    values.update(Ent_num="5", SDN_name="made-up", Country="Chile", Add_num="51", Program_cat="NSDN",
+                  Rep_date="2024-02-29", add_date="2024-01-31", removal_date="2024-03-31")
+    _write_text(f"{root}/part-0.csv", ",".join(names) + "\n" + ",".join(values[c] for c in names) + "\n")
+    row = read_history_csv(spark, root).collect()[0]
+    assert (row.Ent_num, row.Country, row.Add_num, row.Program_cat) == (5, "Chile", 51, "NSDN")
+    assert str(row.removal_date) == "2024-03-31" and str(row.add_date) == "2024-01-31"

@@ -68,3 +68,17 @@ def test_archive_rebuild_replaces_only_that_run(spark, small):
     # The rebuilt run's first version is still on storage, no longer current.
     pointers = spark.read.parquet(f"{path}/pointers")
     assert pointers.filter(F.col("key") == "2024-05-31").count() == 3
+
+
+def test_refresh_refuses_a_list_without_main_lines(spark, small):
+    folder = tempfile.mkdtemp(prefix="nolist-")
+    for name in ("list_address", "list_alias", "list_comments", "saved_history", "deliveries"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    main = spark.read.parquet(f"{small}/list_main.parquet")
+    keep = ~((F.col("run_date") == F.lit("2024-04-30").cast("date")) & (F.col("list_name") == "cons"))
+    main.filter(keep).write.parquet(f"{folder}/list_main.parquet")
+    root = tempfile.mkdtemp(prefix="refuse-list-")
+    store = history.seeded_store(spark, folder, f"{root}/history")
+    with pytest.raises(jobs.RunRefused, match="cons"):
+        jobs.refresh(spark, folder, store, "2024-04-30", f"{root}/panel")
+    assert store.latest_commit(refresh=True)["generation"] == 0
