@@ -79,15 +79,14 @@ def entity_row_counts(feeds: Feeds) -> DataFrame:
     ``x = m * max(a, 1)`` rows before aliases, then ``x * l`` (or ``x``, or ``l``
     when one side is empty), times ``max(c, 1)``.
     """
-    def counts(kind, name):
-        return feeds.kept(kind).groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias(name))
-
-    m = counts("main", "m")
-    a = counts("address", "a")
-    l_ = counts("alias", "l")
-    c = counts("comments", "c")
-    joined = m.join(a, RUN_KEY, "full").join(l_, RUN_KEY, "full").join(c, RUN_KEY, "full")
-    joined = joined.fillna(0, subset=["m", "a", "l", "c"])
+    # One union of the four feeds' keys and one aggregation: a single shuffle
+    # with map-side combining, however many lines one entity has.
+    parts = []
+    for kind, name in (("main", "m"), ("address", "a"), ("alias", "l"), ("comments", "c")):
+        flags = [F.lit(1 if n == name else 0).alias(n) for n in ("m", "a", "l", "c")]
+        parts.append(feeds.kept(kind).select(*RUN_KEY, *flags))
+    lines = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    joined = lines.groupBy(*RUN_KEY).agg(*[F.sum(n).alias(n) for n in ("m", "a", "l", "c")])
     x = F.col("m") * F.greatest(F.col("a"), F.lit(1))
     y = (
         F.when((x > 0) & (F.col("l") > 0), x * F.col("l"))
