@@ -427,7 +427,7 @@ WHERE prev_run IS NOT NULL AND from_lists <> l
 
 
 def _content_digests(feeds: Feeds, runs: Column) -> DataFrame:
-    """Distinct kept lines of every feed as ``(list, entity, run, digest)``.
+    """Kept lines of every feed as ``(list, entity, run, digest)`` (repeats kept).
 
     The digest is SHA-256 of the line's JSON form (field names included, so
     columns cannot be confused), which stands in for exact text comparison.
@@ -447,7 +447,7 @@ def _content_digests(feeds: Feeds, runs: Column) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.filter(F.col("_run") > 0).distinct()
+    return out.filter(F.col("_run") > 0)
 
 
 def run_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,18 +478,21 @@ def run_changes(spark: SparkSession, folder: str) -> DataFrame:
         .select("list_name", "_ev._run", "_ev._a", "_ev._d", F.lit(0).alias("_c"))
     )
 
-    # Entities listed in a run and the run before: compare their sets of line digests.
+    # Entities listed in a run and the run before: compare their sets of line
+    # digests.  Digests are tagged as seen in a run and in the run after, one
+    # aggregation finds those on one side only, and only the small per-entity
+    # result is restricted to entities listed in both runs.
     both = marked.filter(F.col("_prev") == run - 1).select(*key, "_run")
     digests = _content_digests(feeds, runs)
-    cur = digests.join(both, key + ["_run"], "left_semi")
-    prev = digests.withColumn("_run", run + 1).join(both, key + ["_run"], "left_semi")
+    tagged = digests.select(*key, "_run", "_d", F.lit(1).alias("_in_cur"), F.lit(0).alias("_in_prev")).unionByName(
+        digests.select(*key, (run + 1).alias("_run"), "_d", F.lit(0).alias("_in_cur"), F.lit(1).alias("_in_prev"))
+    )
     sizes = (
-        cur.select(*key, "_run", F.lit(1).alias("_in_cur"), F.lit(0).alias("_in_prev"), "_d")
-        .unionByName(prev.select(*key, "_run", F.lit(0).alias("_in_cur"), F.lit(1).alias("_in_prev"), "_d"))
-        .groupBy(*key, "_run", "_d")
+        tagged.groupBy(*key, "_run", "_d")
         .agg(F.max("_in_cur").alias("_c1"), F.max("_in_prev").alias("_p1"))
         .groupBy(*key, "_run")
         .agg(F.count(F.when((F.col("_c1") == 0) | (F.col("_p1") == 0), 1)).alias("_diff"))
+        .join(both, key + ["_run"], "left_semi")
     )
     changed = sizes.filter(F.col("_diff") > 0).select(
         "list_name", "_run", F.lit(0).alias("_a"), F.lit(0).alias("_d"), F.lit(1).alias("_c")
