@@ -171,18 +171,21 @@ WHERE coalesce(a.nc, 0) = 0
 """
 
 
-def _entity_profiles(feeds: Feeds, main: DataFrame, keys) -> DataFrame:
+def _entity_profiles(feeds: Feeds, where: Column, keys) -> DataFrame:
     """Main line facts with address, alias, country and comment counts per key.
 
-    Each side is aggregated to one row per key before it is joined, so a
-    hot entity never reaches a join with more than one row.
+    ``where`` selects the lines of interest in every feed (a run, an entity)
+    and reaches each Parquet scan.  Each side is aggregated to one row per
+    key before it is joined, so a hot entity never reaches a join with more
+    than one row.
     """
+    main = feeds.kept("main", check_key=False).filter(where)
     first = main.groupBy(*keys).agg(
         F.min(F.struct("SDN_name", "SDN_type", "Program")).alias("_m")
     )
 
     def side(kind):
-        df = feeds.kept(kind, check_key=False)
+        df = feeds.kept(kind, check_key=False).filter(where)
         return df.join(main.select(*keys).distinct(), keys, "left_semi")
 
     addr = side("address").groupBy(*keys).agg(
@@ -208,9 +211,8 @@ def current_entities(spark: SparkSession, folder: str) -> DataFrame:
     """One row per entity and list on the latest landed run, as a research extract."""
     feeds = Feeds(spark, folder)
     latest = feeds.raw("main").agg(F.max("run_date")).scalar()
-    main = feeds.kept("main", check_key=False).filter(F.col("run_date") == latest)
     keys = ["run_date", "list_name", "Ent_num"]
-    out = _entity_profiles(feeds, main, keys)
+    out = _entity_profiles(feeds, F.col("run_date") == latest, keys)
     return out.select(
         "Ent_num", "list_name", "SDN_name", "SDN_type", "Program",
         "addresses", "aliases", "countries", "has_comment",
@@ -247,8 +249,7 @@ FROM ({_profile_sql("run_date = (SELECT max(run_date) FROM list_main)")})
 def entity_timeline(spark: SparkSession, folder: str, ent_num: int = 10000) -> DataFrame:
     """One entity's listing run by run: list, name, program, counts and countries."""
     feeds = Feeds(spark, folder)
-    main = feeds.kept("main", check_key=False).filter(F.col("Ent_num") == F.lit(ent_num))
-    out = _entity_profiles(feeds, main, ["run_date", "list_name", "Ent_num"])
+    out = _entity_profiles(feeds, F.col("Ent_num") == F.lit(ent_num), ["run_date", "list_name", "Ent_num"])
     return out.select(
         "run_date", "list_name", "SDN_name", "Program", "addresses", "aliases", "countries"
     ).orderBy("run_date", "list_name")
