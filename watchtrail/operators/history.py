@@ -59,7 +59,8 @@ def stamp_run(snapshot: DataFrame, run_date) -> DataFrame:
 # the source.  A ``min`` over a long keeps the aggregation hash-based with
 # map-side partial aggregation; a ``min`` over a struct would force a sort
 # of every version on all 23 columns.
-_DAY_BITS = 1 << 21
+_DAY_SHIFT = 21
+_DAY_BITS = 1 << _DAY_SHIFT
 _DAY_OFFSET = 1_000_000
 
 
@@ -88,11 +89,13 @@ def pick_versions(df: DataFrame, first: str, extra=()) -> DataFrame:
     earliest removal date with nulls last.  ``extra`` adds aggregates."""
     code = F.min(pick_order(F.col(first), F.col("Rep_date"), F.col("removal_date"))).alias("_pick")
     picked = df.groupBy(*VERSION_COLUMNS).agg(code, *extra)
-    rep = F.floor(F.col("_pick") / _DAY_BITS) % _DAY_BITS
-    rem = F.col("_pick") % _DAY_BITS
+    # Decode with integer shifts and masks (exact for all 62 bits).
+    mask = _DAY_BITS - 1
+    rep = F.shiftright(F.col("_pick"), _DAY_SHIFT).bitwiseAND(F.lit(mask))
+    rem = F.col("_pick").bitwiseAND(F.lit(mask))
     return picked.select(
         *VERSION_COLUMNS,
-        F.floor(F.col("_pick") / (_DAY_BITS * _DAY_BITS)).cast("int").alias(first),
+        F.shiftright(F.col("_pick"), 2 * _DAY_SHIFT).cast("int").alias(first),
         _code_day(rep, 0).alias("Rep_date"),
         _code_day(rem, _DAY_BITS - 1).alias("removal_date"),
         *[e for e in picked.columns if e not in VERSION_COLUMNS and e != "_pick"],
