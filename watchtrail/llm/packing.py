@@ -22,12 +22,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from watchtrail.llm.byte_bpe import Encoder, read_vocabulary
+from watchtrail.llm.byte_bpe import WORDS, read_vocabulary, tree_encoder, vocabulary
 
 QUADRATIC_AT = 1024
 PIECE = pa.schema(
@@ -36,26 +36,23 @@ PIECE = pa.schema(
 
 
 @lru_cache(maxsize=2)
-def library_encoder(content: str) -> Encoder:
-    """Whole-text encoder whose new words go through the tokenizers library."""
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    between, between_id = next(iter(special.items()))
-
-    def encode_stretches(stretches: list[str]) -> Iterator[bytes]:
-        if not stretches:
-            return
-        # One call for many stretches: a special token keeps them apart.
-        joined = tokenizer.encode_batch_fast([between.join(stretches)], add_special_tokens=False)[0].ids
-        ids = np.array(joined, "<u4")
-        start = 0
-        for end in [*np.flatnonzero(ids == between_id).tolist(), len(ids)]:
-            yield ids[start:end].tobytes()
-            start = end + 1
-
-    return Encoder(special, encode_stretches)
+def compiled_tokenizer(content: str) -> tiktoken.Encoding:
+    """A compiled tokenizer for a byte-level vocabulary in its JSON form.
+
+    Ids of such a vocabulary are in the order of its merges, so they serve as
+    ranks, and texts get the ids that any other reader of the file gives them.
+    """
+    known = vocabulary(content)
+    ranks = {token: i for i, token in known.token_bytes.items() if i not in known.special.values()}
+    return tiktoken.Encoding("corpus", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=known.special)
+
+
+def token_ids(content: str, text: str) -> bytes:
+    """Ids of a whole text as little-endian unsigned 32-bit integers."""
+    try:
+        return compiled_tokenizer(content).encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    except ValueError:  # its pattern gives up on runs of very many spaces
+        return next(tree_encoder(content).encode([text]))
 
 
 def cost(tokens: int) -> float:
@@ -134,7 +131,7 @@ def pack(docs: DataFrame, path: str, capacity: int = 2048, end_id: int = 1, wind
     content = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = library_encoder(content.value), end_id.to_bytes(4, "little")
+        end = end_id.to_bytes(4, "little")
         # Partition and order are fixed by the input, so a repeated task numbers alike.
         first = TaskContext.get().partitionId() << 36
         pieces: list[Piece] = []
@@ -152,9 +149,8 @@ def pack(docs: DataFrame, path: str, capacity: int = 2048, end_id: int = 1, wind
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECE)], schema=PIECE)
 
         for batch in batches:
-            keys = batch.column(0).to_pylist()
-            for doc, ids in zip(keys, encoder.encode(x.as_py() for x in batch.column(1))):
-                ids = memoryview(ids + end)
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = memoryview(token_ids(content.value, text.as_py() or "") + end)
                 pieces.append(Piece(doc, 0, ids, len(ids) // 4))
                 waiting += len(ids) // 4
                 while waiting >= window * capacity:
