@@ -1,0 +1,33 @@
+"""Connected components of a graph of links, by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from watchtrail.llm.work_tables import saved
+
+
+def components(links: DataFrame) -> DataFrame:
+    """One row per linked id: ``id`` and ``component``, the smallest id reachable.
+
+    ``links`` has the columns ``a`` and ``b``.  In each round every node joins
+    its smallest neighbour, and links between joined nodes vanish, so a group
+    needs a number of rounds in the order of the logarithm of its diameter.
+    """
+    both = links.filter("a <> b")
+    edges = saved(both.select("a", "b").unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    labels = None
+    while True:
+        lowest = saved(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest")
+        if labels is None:
+            labels = lowest.select(F.col("a").alias("id"), F.col("low").alias("component"))
+        else:
+            moved = labels.join(lowest, labels.component == lowest.a, "left")
+            labels = moved.select("id", F.coalesce("low", "component").alias("component"))
+        at_a, at_b = lowest.withColumnRenamed("low", "low_a"), lowest.select(F.col("a").alias("b"), F.col("low").alias("low_b"))
+        joined = edges.join(at_a, "a").join(at_b, "b").filter("low_a <> low_b")
+        edges = saved(joined.select(F.col("low_a").alias("a"), F.col("low_b").alias("b")).distinct(), "links")
+        if edges.isEmpty():
+            return saved(labels, "components")
+        labels = saved(labels, "labels")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtrail.llm import byte_bpe, exact_dedup, packing
+from watchtrail.llm import byte_bpe, exact_dedup, near_dedup, packing
 from watchtrail.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -43,3 +43,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     pieces = packing.pack(read_table(spark, folder, "documents"), vocabulary_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), words=2)
