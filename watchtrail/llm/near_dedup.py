@@ -41,7 +41,7 @@ BANDS, ROWS = 40, 6
 # Registers that agree below this estimate rule out a link: at 240 registers the
 # estimate of a similarity of 0.8 has a standard error of 0.026.
 LIKELY, NEARBY = 0.68, 0.5
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 100_000
 MULTIPLIERS = np.random.default_rng(20_240).integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 

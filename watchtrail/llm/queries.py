@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtrail.llm import byte_bpe, exact_dedup, near_dedup, packing
+from watchtrail.llm import byte_bpe, exact_dedup, html_extraction, language_id, license_scan, near_dedup, packing, quality_classifier, quality_rules
+from watchtrail.llm.learning_rows import held_out
 from watchtrail.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -48,3 +49,36 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), words=2)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those with a known one."""
+    docs = read_table(spark, folder, "documents")
+    identify = language_id.identifier(docs, language_id.fitted(docs))
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), identify(F.col("text")).alias("f"))
+    return found.select("doc_id", "held_out", F.col("f.language").alias("lang_pred"), "f.score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    score = quality_classifier.scorer(docs, quality_classifier.fitted(docs, read_table(spark, folder, "labels")))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
+    return quality_rules.judged(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_extraction.extracted(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names, with the licence sentences they follow from."""
+    found = read_table(spark, folder, "documents").select("doc_id", license_scan.licences_in(F.col("text")).alias("f"))
+    return found.select("doc_id", "f.licences", "f.sentences")
