@@ -102,4 +102,7 @@ def judged(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
 def kept_rows(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows, with all their columns, whose text breaks no rule."""
     counts = counted(docs, text)
-    return counts.filter(verdict(cascade_order(counts))).select("row.*")
+    # A filter is never moved below row numbers.  Otherwise Spark would copy the whole
+    # computation of the counts into it, once for each time that a rule names them.
+    numbered = counts.withColumn("place", F.monotonically_increasing_id())
+    return numbered.filter(verdict(cascade_order(counts)) & (F.col("place") >= 0)).select("row.*")
