@@ -37,6 +37,7 @@ BLOCK_CHARS = 1_000_000
 REMEMBERED_CHARS = 16_000_000
 REMEMBERED_WORDS = 500_000
 UNMERGEABLE = 1 << 62
+WIDE = 32
 
 
 def byte_characters() -> list[str]:
@@ -76,41 +77,41 @@ class Vocabulary:
         size = len(symbols)
         if size < 2:
             return symbols
-        width = 1 << (size - 1).bit_length()
         ranks = self.ranks.get
         leaves = [ranks(left << 20 | right, UNMERGEABLE) | i for i, (left, right) in enumerate(zip(symbols, symbols[1:]))]
-        tree = [UNMERGEABLE] * width + leaves + [UNMERGEABLE] * (width - size + 1)
-        for node in range(width - 1, 0, -1):
-            left, right = tree[2 * node], tree[2 * node + 1]
-            tree[node] = left if left < right else right
-
-        def update(node: int, value: int) -> None:
-            tree[node] = value
-            while node > 1:
-                other = tree[node ^ 1]
-                if other < value:
-                    value = other
-                node >>= 1
-                if tree[node] == value:
+        leaves.append(UNMERGEABLE)
+        # Each level holds the least of every WIDE nodes below.  Short words have one level.
+        levels = [leaves]
+        while len(levels[-1]) > WIDE:
+            below = levels[-1]
+            levels.append([min(below[at : at + WIDE]) for at in range(0, len(below), WIDE)])
+        top = levels[-1]
+
+        def renew(leaf: int) -> None:
+            for below, above in zip(levels, levels[1:]):
+                leaf //= WIDE
+                least = min(below[leaf * WIDE : leaf * WIDE + WIDE])
+                if above[leaf] == least:
                     return
-                tree[node] = value
+                above[leaf] = least
 
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        while (best := tree[1]) < UNMERGEABLE:
+        while (best := min(top)) < UNMERGEABLE:
             i = best & 0xFFFFFFFF
-            gone = after[i]
+            gone, previous = after[i], before[i]
             symbols[i] = joined = self.merged[best >> 32]
             symbols[gone] = -1
             after[i] = following = after[gone]
-            update(width + gone, UNMERGEABLE)
+            leaves[gone] = leaves[i] = UNMERGEABLE
             if following < size:
                 before[following] = i
-                update(width + i, ranks(joined << 20 | symbols[following], UNMERGEABLE) | i)
-            else:
-                update(width + i, UNMERGEABLE)
-            previous = before[i]
+                leaves[i] = ranks(joined << 20 | symbols[following], UNMERGEABLE) | i
             if previous >= 0:
-                update(width + previous, ranks(symbols[previous] << 20 | joined, UNMERGEABLE) | previous)
+                leaves[previous] = ranks(symbols[previous] << 20 | joined, UNMERGEABLE) | previous
+            if top is not leaves:
+                renew(gone)
+                renew(i)
+                renew(max(previous, 0))
         return [s for s in symbols if s >= 0]
 
     def encode_stretches(self, stretches: list[str]) -> Iterator[bytes]:
