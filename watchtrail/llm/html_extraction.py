@@ -162,7 +162,8 @@ def host_templates(pages: DataFrame, html: str) -> DataFrame:
         return pa.array([main_region(frame) for frame in frames.to_pylist()], pa.string())
 
     found = pages.select("host", "page", page_tokens(F.col(html)).alias("tokens"))
-    each = found.select("host", "page", F.explode("tokens").alias("t")).select("host", "page", "t.*")
+    # An inner explode would read every page twice, to filter out those without tokens first.
+    each = found.select("host", "page", F.explode_outer("tokens").alias("t")).select("host", "page", "t.*")
     # The sum of a hash of page and count stands for the occurrence vector.  Decimals don't overflow.
     vector = F.sum(F.xxhash64("page", "times").cast("decimal(20,0)"))
     classes = each.groupBy("host", "token").agg(vector.alias("vector"), F.sum("chars").alias("chars"))
