@@ -63,9 +63,9 @@ def test_version_pick_order_round_trips_at_large_run_numbers(spark):
     cols.update(Ent_num=1, Country="Peru")
     rows = [
         tuple(cols.values()) + (run, rep, rem, D(2020, 1, 31))
-        for run, rep, rem in [(900_000, D(2990, 12, 31), None), (900_001, D(1901, 1, 31), D(1901, 2, 28))]
+        for run, rep, rem in [(500_000, D(9999, 12, 31), None), (500_001, D(1901, 1, 31), D(1901, 2, 28))]
     ]
     schema = ", ".join(f"{c} {'bigint' if c in ('Ent_num', 'Add_num', 'Alt_num') else 'string'}" for c in VERSION_COLUMNS)
     df = spark.createDataFrame(rows, schema + ", _run int, Rep_date date, removal_date date, add_date date")
     got = pick_versions(df, "_run").collect()[0]
-    assert (got._run, got.Rep_date, got.removal_date) == (900_000, D(2990, 12, 31), None)
+    assert (got._run, got.Rep_date, got.removal_date) == (500_000, D(9999, 12, 31), None)

@@ -55,11 +55,11 @@ def stamp_run(snapshot: DataFrame, run_date) -> DataFrame:
 
 # The preferred row of a version is found with ``min`` over one long that
 # orders (source or run number, Rep_date, removal date with nulls last):
-# 21 bits per date (days from 1970 plus an offset) and up to 20 bits for
-# the source.  A ``min`` over a long keeps the aggregation hash-based with
+# 22 bits per date (days from 1970 plus an offset, enough for every date from
+# year 1 to 9999) and up to 19 bits for the source.  A ``min`` over a long keeps the aggregation hash-based with
 # map-side partial aggregation; a ``min`` over a struct would force a sort
 # of every version on all 23 columns.
-_DAY_SHIFT = 21
+_DAY_SHIFT = 22
 _DAY_BITS = 1 << _DAY_SHIFT
 _DAY_OFFSET = 1_000_000
 
@@ -89,7 +89,7 @@ def pick_versions(df: DataFrame, first: str, extra=()) -> DataFrame:
     earliest removal date with nulls last.  ``extra`` adds aggregates."""
     code = F.min(pick_order(F.col(first), F.col("Rep_date"), F.col("removal_date"))).alias("_pick")
     picked = df.groupBy(*VERSION_COLUMNS).agg(code, *extra)
-    # Decode with integer shifts and masks (exact for all 62 bits).
+    # Decode with integer shifts and masks (exact for all 63 bits).
     mask = _DAY_BITS - 1
     rep = F.shiftright(F.col("_pick"), _DAY_SHIFT).bitwiseAND(F.lit(mask))
     rem = F.col("_pick").bitwiseAND(F.lit(mask))

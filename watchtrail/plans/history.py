@@ -98,24 +98,29 @@ def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catch_up(store: HistoryStore, feeds: Feeds) -> DataFrame:
-    """Apply every landed run later than the store's last run, then commit once.
+    """Apply every landed run that the store hasn't applied, then commit once.
 
-    The pending runs are applied in one pass, which equals applying them one
-    by one because they all follow the stored history.  The commit records
-    the runs applied, so a rerun after a stop starts from the last committed
-    generation and never applies a run twice.
+    Runs that follow the stored history are applied in one pass, which equals
+    applying them one by one.  When an older run is pending too, the pass starts
+    again from the newest generation before it and takes in the later runs that
+    were already applied.  Without such a generation, the pending runs are merged
+    one by one.  A rerun after a stop never applies a run twice.
     """
-    commit = store.latest_commit()
-    last = None if commit is None else commit["last_run"]
-    runs_df = feeds.raw("main").select("run_date").filter(F.col("run_date").isNotNull())
-    if last is not None:
-        runs_df = runs_df.filter(F.col("run_date") > F.lit(last))
-    pending = [r[0] for r in runs_df.distinct().orderBy("run_date").collect()]
+    landed = feeds.raw("main").select("run_date").filter(F.col("run_date").isNotNull()).distinct()
+    applied, _ = store.applied()
+    pending = sorted(r[0] for r in landed.collect() if r[0] not in applied)
     if not pending:
-        return store.read(commit)
-    history = store.read(commit)
-    runs = F.array(*[F.lit(r) for r in pending])
-    merged = apply_runs(history, snapshot_of(feeds), runs, listed_rows(feeds))
+        return store.read()
+    last = store.last_run()
+    base = store.latest_commit() if last is None or last < pending[0] else store.commit_before(pending[0])
+    if base is None and last is not None:
+        for run in pending:
+            apply_run(store, feeds, run)
+        return store.read()
+    since = [run for run in applied if base is not None and run > base["last_run"]]
+    runs = sorted({*pending, *since})
+    some = feeds.only(runs)
+    merged = apply_runs(store.read(base), snapshot_of(some), F.array(*[F.lit(r) for r in runs]), listed_rows(some))
     store.write(merged, pending)
     return store.read()
 

@@ -59,6 +59,7 @@ def refresh(spark: SparkSession, folder: str, store: HistoryStore, run_date, pan
 
 def monthly_refresh(spark: SparkSession, folder: str, run_date: str = FIRST_NEW_RUN) -> DataFrame:
     """Run the month-end job from the saved history; returns the written panel."""
+    check_run_complete(spark, folder, run_date)  # before anything is written
     root = work_folder(spark, "refresh")
     store = seeded_store(spark, folder, f"{root}/history")
     return refresh(spark, folder, store, run_date, f"{root}/panel")

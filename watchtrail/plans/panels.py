@@ -37,7 +37,8 @@ def calendar_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The country panel on every month-end from the first to the last run."""
     h = saved_history(spark, folder)
     bounds = h.agg(F.min("Rep_date").alias("a"), F.max("Rep_date").alias("b"))
-    months = bounds.select(month_ends(F.col("a"), F.col("b"))).scalar()
+    # A latest run inside a month isn't followed by that month's end.
+    months = bounds.select(F.filter(month_ends(F.col("a"), F.col("b")), lambda month: month <= F.col("b"))).scalar()
     return panel_of(h, dates=months)
 
 
@@ -46,7 +47,8 @@ CALENDAR_PANEL_SQL = panel_sql(
     """SELECT last_day(m) AS Date FROM (
          SELECT unnest(generate_series(date_trunc('month', min(Rep_date)),
                                        date_trunc('month', max(Rep_date)), INTERVAL 1 MONTH)) AS m
-         FROM saved_history)""",
+         FROM saved_history)
+       WHERE last_day(m) <= (SELECT max(Rep_date) FROM saved_history)""",
 )
 
 

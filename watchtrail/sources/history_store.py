@@ -76,6 +76,12 @@ class HistoryStore:
             return literal_rows(self.spark, HISTORY_SCHEMA, [])
         return self.spark.read.parquet(commit["path"]).select(*HISTORY_COLUMNS)
 
+    def commit_before(self, run):
+        """The newest commit whose runs are all earlier than ``run``, or ``None``."""
+        commits = self._commits()
+        earlier = commits and commits.filter(F.col("last_run") < F.lit(run)).orderBy(F.desc("generation")).limit(1).collect()
+        return earlier[0] if earlier else None
+
     def last_run(self):
         c = self.latest_commit()
         return None if c is None else c["last_run"]

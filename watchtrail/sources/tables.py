@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtrail.functions.keys import checked_key, kept_rows
-from watchtrail.schemas import FEED_COLUMNS, FEED_TABLES
+from watchtrail.schemas import FEED_TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,17 +21,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Feeds:
     """The four landed feed tables of a folder, read lazily."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, runs=None):
         self.spark = spark
         self.folder = folder
+        self.runs = runs
         self._raw = {}
 
     def raw(self, kind: str) -> DataFrame:
         """All lines of one feed kind; the table is resolved once per object."""
         if kind not in self._raw:
-            self._raw[kind] = read_table(self.spark, self.folder, FEED_TABLES[kind])
+            df = read_table(self.spark, self.folder, FEED_TABLES[kind])
+            self._raw[kind] = df if self.runs is None else df.filter(F.col("run_date").isin(self.runs))
         return self._raw[kind]
 
+    def only(self, runs) -> "Feeds":
+        """The same tables with the lines of some runs; the filter reaches the Parquet scan."""
+        return Feeds(self.spark, self.folder, list(runs))
+
     def kept(self, kind: str, run_date=None, check_key: bool = True) -> DataFrame:
         """Kept lines of one feed kind, optionally of one run.
 
@@ -46,10 +52,3 @@ class Feeds:
         if not check_key:
             return df
         return df.withColumn("Ent_num", checked_key(F.col("Ent_num"), kind))
-
-    def columns(self, kind: str):
-        return FEED_COLUMNS[kind]
-
-
-def feeds(spark: SparkSession, folder: str) -> Feeds:
-    return Feeds(spark, folder)

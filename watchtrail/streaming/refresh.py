@@ -151,6 +151,9 @@ class DeliveryApplier:
 
     def _commit_run(self, history: DataFrame, row) -> None:
         self.store.write(history, [row["run_date"]], source=self._source(row["delivery_id"]))
+        self._publish()
+
+    def _publish(self) -> None:
         PanelExport(self.spark, self.panel_path, panel_schema("Country")).write(panel_of(self.store.read()))
 
     def _apply(self, rows) -> None:
@@ -162,8 +165,9 @@ class DeliveryApplier:
                 self._commit_run(merge_run(self.store.read(), snapshot_of(self.feeds, run), run), row)
             return
         calendar = F.array(*[F.lit(r) for r in runs])
-        listed = listed_countries(self.feeds).withColumnRenamed("run_date", "Rep_date")
-        merged = apply_runs(self.store.read(), snapshot_of(self.feeds), calendar, listed, with_run_numbers=True)
+        feeds = self.feeds.only(runs)
+        listed = listed_countries(feeds).withColumnRenamed("run_date", "Rep_date")
+        merged = apply_runs(self.store.read(), snapshot_of(feeds), calendar, listed, with_run_numbers=True)
         table = f"{self.work}/merged/{uuid.uuid4().hex[:12]}"
         merged.write.parquet(table)
         merged = self.spark.read.parquet(table)
@@ -179,13 +183,13 @@ class DeliveryApplier:
         manifests = sorted(manifests, key=lambda r: (r["landed_at"] or dt.datetime.min, r["delivery_id"]))
         audited = self._audited()
         applied, sources = self.store.applied()
-        decisions, to_apply = [], []
+        decisions, to_apply, replayed = [], [], False
         for row in manifests:
             if row["delivery_id"] in audited:
                 continue
             run = row["run_date"]
             if self._source(row["delivery_id"]) in sources:
-                status = "applied"
+                status, replayed = "applied", True
             elif row["missing"]:
                 status = "incomplete"
             elif run in applied:
@@ -200,6 +204,8 @@ class DeliveryApplier:
             audited.add(row["delivery_id"])
         if to_apply:
             self._apply(to_apply)
+        elif replayed:  # a stop may have come between the commit and its panel
+            self._publish()
         if decisions:
             literal_rows(self.spark, AUDIT_SCHEMA, decisions).coalesce(1).write.mode("append").parquet(self.audit_path)
 
@@ -210,12 +216,9 @@ def run_delivery_stream(
     manifests_path: str,
     store: HistoryStore,
     work: str,
-    manifest_glob: str | None = None,
 ) -> None:
-    """Process every manifest available under ``manifests_path`` (any depth) and stop."""
+    """Process every manifest available under ``manifests_path`` (a file, or a folder of any depth) and stop."""
     reader = spark.readStream.schema(DELIVERY_SCHEMA).option("recursiveFileLookup", "true")
-    if manifest_glob:
-        reader = reader.option("pathGlobFilter", manifest_glob)
     stream = reader.parquet(manifests_path)
     applier = DeliveryApplier(spark, folder, store, f"{work}/audit", f"{work}/panel", work)
     query = (
@@ -230,7 +233,7 @@ def run_delivery_stream(
 def _stream(spark: SparkSession, folder: str):
     work = work_folder(spark, "stream")
     store = seeded_store(spark, folder, f"{work}/history")
-    run_delivery_stream(spark, folder, folder, store, work, manifest_glob="deliveries.parquet")
+    run_delivery_stream(spark, folder, f"{folder.rstrip('/')}/deliveries.parquet", store, work)
     return store, work
 
 
@@ -242,5 +245,7 @@ def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The country panel the streaming refresh leaves after the whole stream."""
-    _, work = _stream(spark, folder)
+    store, work = _stream(spark, folder)
+    if not store.applied()[1]:  # no delivery could be applied
+        return panel_of(store.read())
     return PanelExport(spark, f"{work}/panel", panel_schema("Country")).read()
