@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_dir
-from watchtrail.plans import exports, history, jobs, panels, snapshots, spells
+from watchtrail.plans import exports, history, jobs, panels, reviews, snapshots, spells
 from watchtrail.streaming import refresh
 
 CASES = [
@@ -51,37 +51,19 @@ CASES = [
     (snapshots.run_changes, snapshots.RUN_CHANGES_SQL),
     (snapshots.snapshot_fanout, snapshots.SNAPSHOT_FANOUT_SQL),
     (snapshots.program_changes, snapshots.PROGRAM_CHANGES_SQL),
+    (reviews.short_files, reviews.SHORT_FILES_SQL),
+    (reviews.snapshot_diff, reviews.SNAPSHOT_DIFF_SQL),
 ]
 
-# Queries that never go through the snapshot join, so they also run on the
-# odd tables, whose kept address, alias and comment lines include null keys.
-NO_SNAPSHOT = {
-    panels.build_panel, panels.listing_records, panels.calendar_panel, panels.panel_by_list,
-    panels.panel_by_program, panels.quarterly_panel, panels.panel_countries,
-    panels.top_countries_by_levels, panels.removed_listings, panels.country_recode_map,
-    history.pair_add_dates, history.active_entities_at, history.history_growth, history.history_checks,
-    exports.feed_csv_roundtrip, exports.history_csv_roundtrip, exports.panel_csv_roundtrip,
-    refresh.delivery_audit, snapshots.feed_profile, snapshots.orphan_feed_rows,
-    snapshots.history_dropouts, snapshots.current_entities, snapshots.entity_timeline,
-    snapshots.alias_changes, snapshots.country_moves, snapshots.list_moves, snapshots.run_changes,
-    snapshots.program_changes,
-}
-
-
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_small(spark, small, fn, sql):
     assert_same(fn(spark, small), small, sql)
 
 
-ODD = [c for c in CASES if c[0] in NO_SNAPSHOT and c[0] is not panels.country_series]
+ODD = [c for c in CASES if c[0] is not panels.country_series]
 
 
 @pytest.mark.parametrize("fn,sql", ODD, ids=[c[0].__name__ for c in ODD])
 def test_matches_sql_odd(spark, fn, sql):
     folder = data_dir("odd")
     assert_same(fn(spark, folder), folder, sql)
-
-
-def test_snapshot_rejects_kept_line_without_key(spark):
-    with pytest.raises(Exception, match="unreadable Ent_num"):
-        snapshots.build_snapshot(spark, data_dir("odd")).collect()

@@ -14,12 +14,11 @@ from watchtrail.functions.dates import (
     yrmon,
     yrqtr,
 )
-from watchtrail.functions.keys import checked_key, kept_rows
+from watchtrail.functions.keys import kept_rows
 
 __all__ = [
     "COMBINED_LABEL",
     "COMBINED_SOURCES",
-    "checked_key",
     "is_excluded",
     "is_month_end",
     "kept_rows",

@@ -11,25 +11,12 @@ def kept_rows(df: DataFrame, kind: str) -> DataFrame:
     return df.filter(F.col(SECOND_COLUMN[kind]).isNotNull())
 
 
-def checked_key(key: Column, kind: str) -> Column:
-    """The entity key, failing the job on a kept line whose key is missing.
-
-    The check is an expression, so it runs inside the scan's stage and costs
-    no extra pass over the data.  It tests the kept condition itself, so it
-    stays right when the optimizer evaluates it before the trailer filter.
-    """
-    kept = F.col(SECOND_COLUMN[kind]).isNotNull()
-    return F.when(
-        key.isNull() & kept, F.raise_error(F.lit(f"unreadable Ent_num on a kept {kind} line"))
-    ).otherwise(key)
-
-
 def strict_long(text: Column, what: str) -> Column:
     """Parse an integer written as ``12`` or ``12.0``; fail on any other text.
 
     Empty or null text stays null.
     """
-    as_dec = text.try_cast("decimal(38,6)")
+    as_dec = text.try_cast("decimal(38,18)")
     ok = as_dec.isNotNull() & (as_dec == F.floor(as_dec))
     return (
         F.when(text.isNull(), F.lit(None).cast("bigint"))

@@ -2,28 +2,25 @@
 
 Per run and list, main lines left-join addresses on the entity key, the
 result full-outer-joins aliases (an alias of an entity without a main line
-keeps its key, other columns null), and that left-joins comments.  Lines are
-kept byte for byte and repeated lines multiply rows.  Joining on
+keeps its key, other columns null), and that left-joins comments.  Lines without
+a key match each other and nothing else.  Lines are kept byte for byte and
+repeated lines multiply rows.  Joining on
 ``(run_date, list_name, Ent_num)`` builds the snapshots of many runs in the
 same pass.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtrail.operators.joins import split_left_join
-from watchtrail.schemas import (
-    ADDRESS_COLUMNS,
-    ALIAS_COLUMNS,
-    LIST_CATEGORIES,
-    MAIN_COLUMNS,
-    SNAPSHOT_COLUMNS,
-)
+from watchtrail.schemas import FEED_COLUMNS, LIST_CATEGORIES, SNAPSHOT_COLUMNS
 from watchtrail.sources.tables import Feeds
 
 RUN_KEY = ["run_date", "list_name", "Ent_num"]
+JOIN_KEY = ["run_date", "list_name", "_key", "_no_key"]
 
 
 def list_category(list_name: Column) -> Column:
@@ -34,42 +31,51 @@ def list_category(list_name: Column) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def build_snapshot(feeds: Feeds, run_date=None, keep_list_name: bool = False) -> DataFrame:
-    """Snapshot rows of one run (``run_date``) or of every landed run (``None``).
+def _keyed(lines: DataFrame, columns) -> DataFrame:
+    """Lines with a key that is never null, so that lines without an entity match each other."""
+    key = F.coalesce(F.col("Ent_num"), F.lit(0)).alias("_key")
+    return lines.select("run_date", "list_name", key, F.col("Ent_num").isNull().alias("_no_key"), *columns)
 
-    Comments attach by key only, so they are joined to the entity rows
-    before the alias fan-out, and the alias product, the largest
-    intermediate, is produced last and never shuffled again:
 
-    * ``X``  = main lines with their addresses;
-    * ``XC`` = ``X`` with its comments;
-    * ``E``  = ``XC`` plus comment-only rows for keys without main lines (so an
-      alias of such an entity still gains its comment, never an address);
-    * result = every alias line left-joined to ``E``, plus the ``XC`` rows of
-      entities without aliases.
+def build_snapshot(feeds: Feeds, run_date=None) -> DataFrame:
+    """Snapshot rows of one run (``run_date``) or of every landed run (``None``).
 
-    Address and comment lines sit in inner joins and alias lines on the
-    streamed side of a left join, where adaptive execution can split a hot key.
+    The outer joins become three inner joins, because adaptive execution can
+    split a hot key on both sides of an inner join only.  One aggregation over
+    the keys of all four feeds tells which feeds hold a key.  Where a feed lacks
+    it, a placeholder line with empty columns stands in.  An alias whose entity
+    has no main line gets a placeholder main line that isn't ``_listed``, which
+    keeps real address lines away from it.
+
+    Comments attach first and aliases last, so the largest intermediate is
+    produced by the last join.
     """
-    main = feeds.kept("main", run_date).select("run_date", "list_name", *MAIN_COLUMNS)
-    address = feeds.kept("address", run_date).select(*RUN_KEY, *ADDRESS_COLUMNS[1:])
-    alias = feeds.kept("alias", run_date).select(*RUN_KEY, *ALIAS_COLUMNS[1:])
-    comments = feeds.kept("comments", run_date).select(*RUN_KEY, "Remarks_cont")
-
-    main_keys = main.select(*RUN_KEY).distinct()
-    x = split_left_join(main, address, RUN_KEY)
-    xc = split_left_join(x, comments, RUN_KEY)
-    comment_only = comments.join(main_keys, RUN_KEY, "left_anti")
-    entity_rows = xc.unionByName(comment_only, allowMissingColumns=True)
-    with_alias = alias.join(entity_rows, RUN_KEY, "left")
-    no_alias = xc.join(alias.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti")
-    out = with_alias.unionByName(no_alias, allowMissingColumns=True)
-
-    out = out.withColumns(
-        {"Program_cat": list_category(F.col("list_name")), "Rep_date": F.col("run_date")}
-    )
-    cols = SNAPSHOT_COLUMNS + (["list_name"] if keep_list_name else [])
-    return out.select(*cols)
+    lines = {kind: _keyed(feeds.kept(kind, run_date), columns[1:]) for kind, columns in FEED_COLUMNS.items()}
+    bits = {kind: 1 << n for n, kind in enumerate(lines)}
+    keys = [df.select(*JOIN_KEY, F.lit(bits[kind]).alias("_held")) for kind, df in lines.items()]
+    held = reduce(DataFrame.unionByName, keys).groupBy(*JOIN_KEY).agg(F.bit_or("_held").alias("_held"))
+
+    def has(kind):
+        return F.col("_held").bitwiseAND(F.lit(bits[kind])) != 0
+
+    def completed(kind, lacking, **marks):
+        placeholders = held.filter(lacking).select(*JOIN_KEY, *[mark.alias(name) for name, mark in marks.items()])
+        real = lines[kind].withColumns({name: F.lit(True) for name in marks})
+        return real.unionByName(placeholders, allowMissingColumns=True)
+
+    only_alias = ~has("main") & has("alias")
+    main = completed("main", only_alias, _listed=F.lit(False))
+    comments = completed("comments", (has("main") | has("alias")) & ~has("comments"))
+    address = completed("address", (has("main") & ~has("address")) | only_alias, _listed=has("main"))
+    alias = completed("alias", has("main") & ~has("alias"))
+    out = main.join(comments, JOIN_KEY).join(address, [*JOIN_KEY, "_listed"]).join(alias, JOIN_KEY)
+    return out.withColumns(
+        {
+            "Ent_num": F.when(~F.col("_no_key"), F.col("_key")),
+            "Program_cat": list_category(F.col("list_name")),
+            "Rep_date": F.col("run_date"),
+        }
+    ).select(*SNAPSHOT_COLUMNS)
 
 
 def entity_row_counts(feeds: Feeds) -> DataFrame:
@@ -96,7 +102,7 @@ def entity_row_counts(feeds: Feeds) -> DataFrame:
     return joined.select(*RUN_KEY, (y * F.greatest(F.col("c"), F.lit(1))).alias("rows"))
 
 
-def listed_countries(feeds: Feeds, keep_list_name: bool = False, check_key: bool = True) -> DataFrame:
+def listed_countries(feeds: Feeds, keep_list_name: bool = False) -> DataFrame:
     """``(run_date, Ent_num, Country)`` for every snapshot row with both present.
 
     A snapshot row carries a country only through an address line joined to
@@ -104,8 +110,8 @@ def listed_countries(feeds: Feeds, keep_list_name: bool = False, check_key: bool
     comes from kept address lines whose run, list and entity have a kept
     main line, without building the alias product.
     """
-    main_keys = feeds.kept("main", check_key=check_key).select(*RUN_KEY).distinct()
-    address = feeds.kept("address", check_key=check_key).filter(F.col("Country").isNotNull())
+    main_keys = feeds.kept("main").select(*RUN_KEY).distinct()
+    address = feeds.kept("address").filter(F.col("Country").isNotNull())
     rows = address.join(main_keys, RUN_KEY, "left_semi")
     cols = ["run_date", "Ent_num", "Country"] + (["list_name"] if keep_list_name else [])
     return rows.select(*cols)

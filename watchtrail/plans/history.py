@@ -157,7 +157,7 @@ def pair_last_seen(spark: SparkSession, folder: str, run_date: str = FIRST_NEW_R
     """Per pair, the last date the monthly merge sees and the removal it would give."""
     r = F.lit(run_date).cast("date")
     h = read_table(spark, folder, "saved_history").select(*PAIR, "Rep_date", F.lit(0).alias("_in"))
-    s = snapshot_of(Feeds(spark, folder), run_date).select(*PAIR, "Rep_date", F.lit(1).alias("_in"))
+    s = listed_rows(Feeds(spark, folder).only([as_date(run_date)])).select(*PAIR, "Rep_date", F.lit(1).alias("_in"))
     u = keyed(h.unionByName(s))
     g = u.groupBy(*PAIR).agg(F.max("Rep_date").alias("last_date"), F.max("_in").alias("_in"))
     return g.select(
@@ -316,7 +316,7 @@ def refresh_diff(spark: SparkSession, folder: str, run_date: str = FIRST_NEW_RUN
     new = merge_run(h, snapshot_of(Feeds(spark, folder), run_date), run_date)
     stored = keyed(h.select(*HISTORY_COLUMNS)).withColumn("_o", F.lit(0))
     order = pick_order(F.col("_o"), F.col("Rep_date"), F.col("removal_date"))
-    old = pick_versions(stored, "_o", extra=(F.min_by("add_date", order).alias("add_date"),)).select(
+    old = pick_versions(stored, "_o", extra=(F.min(F.struct(order.alias("_order"), "add_date"))["add_date"].alias("add_date"),)).select(
         *VERSION_COLUMNS,
         F.col("removal_date").alias("_old_removal"),
         F.col("add_date").alias("_old_add"),
@@ -342,7 +342,7 @@ def _refresh_diff_sql() -> str:
     return f"""
 WITH n AS ({update_history_sql('saved_history', FIRST_NEW_RUN)}),
 o AS (SELECT * FROM saved_history WHERE Ent_num IS NOT NULL AND Country IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY {vcols} ORDER BY Rep_date, removal_date NULLS LAST) = 1),
+      QUALIFY row_number() OVER (PARTITION BY {vcols} ORDER BY Rep_date, removal_date NULLS LAST, add_date) = 1),
 j AS (SELECT n.*, o.Ent_num IS NOT NULL AS has_old, o.removal_date AS old_removal, o.add_date AS old_add
       FROM n LEFT JOIN o ON {on}),
 c AS (SELECT *, CASE WHEN NOT has_old THEN 'new_version'

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtrail.operators.history import update_history as merge_run
 from watchtrail.operators.panel import build_panel as panel_of
 from watchtrail.operators.runs import as_date
 from watchtrail.operators.snapshot import build_snapshot as snapshot_of
-from watchtrail.plans.history import FIRST_NEW_RUN, apply_run, seeded_store, update_history_sql
+from watchtrail.plans.history import FIRST_NEW_RUN, apply_run, seeded_store, update_history, update_history_sql
 from watchtrail.plans.sql_common import history_records_sql, panel_sql
 from watchtrail.plans.sql_snapshot import snapshot_sql
 from watchtrail.schemas import EXPECTED_FILES, LIST_NAMES, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, panel_schema
@@ -37,7 +36,7 @@ def check_run_complete(spark: SparkSession, folder: str, run_date) -> None:
     )
     if not complete:
         raise RunRefused(f"run {run_date}: no delivery lists all of {EXPECTED_FILES}")
-    main = Feeds(spark, folder).kept("main", run_date, check_key=False)
+    main = Feeds(spark, folder).kept("main", run_date)
     lists = {row[0] for row in main.select("list_name").distinct().collect()}
     missing = [name for name in LIST_NAMES if name not in lists]
     if missing:
@@ -57,14 +56,51 @@ def refresh(spark: SparkSession, folder: str, store: HistoryStore, run_date, pan
     return export.read()
 
 
-def monthly_refresh(spark: SparkSession, folder: str, run_date: str = FIRST_NEW_RUN) -> DataFrame:
-    """Run the month-end job from the saved history; returns the written panel."""
+def monthly_refresh(
+    spark: SparkSession, folder: str, run_date: str = FIRST_NEW_RUN, root: str | None = None
+) -> DataFrame:
+    """Run the month-end job; returns the written panel.
+
+    ``root`` is a lasting folder that holds the history and the panel from month
+    to month.  The first run there, or a run without it, starts from the saved
+    history.
+    """
     check_run_complete(spark, folder, run_date)  # before anything is written
-    root = work_folder(spark, "refresh")
+    root = root or work_folder(spark, "refresh")
     store = seeded_store(spark, folder, f"{root}/history")
     return refresh(spark, folder, store, run_date, f"{root}/panel")
 
 
+def publish_vintages(spark: SparkSession, folder: str, root: str, run_dates) -> DataFrame:
+    """Run the month-end job for each run on the store in ``root``, keeping every panel as published.
+
+    A refused run leaves the store as it was.  A run that was applied before, but
+    whose panel a stop left unpublished, is only published.
+    """
+    panels = Published(spark, f"{root}/panels")
+    published = panels.current()
+    for run in sorted(as_date(d) for d in run_dates):
+        if run.isoformat() in published:
+            continue
+        try:
+            check_run_complete(spark, folder, run)
+        except RunRefused:
+            continue
+        history = apply_run(seeded_store(spark, folder, f"{root}/history"), Feeds(spark, folder), run)
+        panel = panel_of(history, sort=False).select(F.lit(run).alias("run_date"), "*")
+        panels.publish(run.isoformat(), panel.write.parquet)
+    vintages = panels.read(lambda paths: spark.read.parquet(*paths))
+    if vintages is None:
+        return panel_of(read_table(spark, folder, "saved_history")).select(F.current_date().alias("run_date"), "*").limit(0)
+    return vintages
+
+
+def panel_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country panel as the month-end job published it, run by run."""
+    runs = Feeds(spark, folder).raw("main").select("run_date").distinct().collect()  # one per month
+    return publish_vintages(spark, folder, work_folder(spark, "vintages"), [row["run_date"] for row in runs])
+
+
 def archive_runs(spark: SparkSession, folder: str, root: str, run_dates=None) -> DataFrame:
     """Write (or rebuild) the snapshots of runs into an archive; returns the archive.
 
@@ -83,9 +119,13 @@ def archive_runs(spark: SparkSession, folder: str, root: str, run_dates=None) ->
     archive = Published(spark, root)
 
     def write(path):
-        snap.withColumn("_run", F.col("Rep_date")).write.partitionBy("_run").parquet(path)
+        rows = snap.withColumn("_run", F.col("Rep_date")).hint("rebalance", F.col("_run"))
+        rows.write.partitionBy("_run").parquet(path)
+        written = spark.read.schema("_run date").parquet(path).distinct().collect()  # a run may have no rows
+        folders = {row["_run"]: f"_run={row['_run']}" for row in written}
+        return {d.isoformat(): folders.get(d) for d in run_dates}
 
-    archive.publish_many(write, {d.isoformat(): f"_run={d.isoformat()}" for d in run_dates})
+    archive.publish_many(write)
     return read_archive(spark, root)
 
 
@@ -103,7 +143,7 @@ def snapshot_archive(spark: SparkSession, folder: str) -> DataFrame:
 def panel_restatements(spark: SparkSession, folder: str, run_date: str = FIRST_NEW_RUN) -> DataFrame:
     """Past panel cells that change after one monthly merge (backdated removals)."""
     saved = read_table(spark, folder, "saved_history")
-    after_history = merge_run(saved, snapshot_of(Feeds(spark, folder), run_date), run_date)
+    after_history = update_history(spark, folder, run_date)  # written once, read by each part of the panel
     before = panel_of(saved, sort=False).alias("b")
     after = panel_of(after_history, sort=False).alias("a")
     j = before.join(after, ["Country", "Date"], "left").filter(F.col("Date") < F.lit(run_date).cast("date"))

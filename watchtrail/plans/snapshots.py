@@ -66,10 +66,10 @@ FROM c QUALIFY rank <= 20
 def orphan_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Address, alias and comment lines whose entity has no main line in their run and list."""
     feeds = Feeds(spark, folder)
-    main_keys = feeds.kept("main", check_key=False).select(*RUN_KEY).distinct()
+    main_keys = feeds.kept("main").select(*RUN_KEY).distinct()
     parts = []
     for kind in ("address", "alias", "comments"):
-        rows = feeds.kept(kind, check_key=False).select(*RUN_KEY)
+        rows = feeds.kept(kind).select(*RUN_KEY)
         orphans = rows.join(main_keys, RUN_KEY, "left_anti")
         parts.append(
             orphans.groupBy(*RUN_KEY)
@@ -149,8 +149,8 @@ FEED_PROFILE_SQL = " UNION ALL ".join(
 def history_dropouts(spark: SparkSession, folder: str) -> DataFrame:
     """Listed entities with no address carrying a country in their run and list."""
     feeds = Feeds(spark, folder)
-    main_keys = feeds.kept("main", check_key=False).select(*RUN_KEY).distinct()
-    addr = feeds.kept("address", check_key=False).groupBy(*RUN_KEY).agg(
+    main_keys = feeds.kept("main").select(*RUN_KEY).distinct()
+    addr = feeds.kept("address").groupBy(*RUN_KEY).agg(
         F.count(F.lit(1)).alias("_lines"), F.count("Country").alias("_countries")
     )
     joined = main_keys.join(addr, RUN_KEY, "left")
@@ -179,13 +179,13 @@ def _entity_profiles(feeds: Feeds, where: Column, keys) -> DataFrame:
     key before it is joined, so a hot entity never reaches a join with more
     than one row.
     """
-    main = feeds.kept("main", check_key=False).filter(where)
+    main = feeds.kept("main").filter(where)
     first = main.groupBy(*keys).agg(
         F.min(F.struct("SDN_name", "SDN_type", "Program")).alias("_m")
     )
 
     def side(kind):
-        df = feeds.kept(kind, check_key=False).filter(where)
+        df = feeds.kept(kind).filter(where)
         return df.join(main.select(*keys).distinct(), keys, "left_semi")
 
     addr = side("address").groupBy(*keys).agg(
@@ -308,7 +308,7 @@ def _next_prev(df: DataFrame, keys, runs: Column):
 def alias_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Aliases gained and lost by each entity from one alias run to the next."""
     feeds = Feeds(spark, folder)
-    alias = feeds.kept("alias", check_key=False)
+    alias = feeds.kept("alias")
     runs = calendar(feeds.raw("alias"))
     present = (
         alias.filter(F.col("Ent_num").isNotNull())
@@ -357,13 +357,13 @@ def country_moves(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
     runs = calendar(feeds.raw("main"))
     main = (
-        feeds.kept("main", check_key=False)
+        feeds.kept("main")
         .select("Ent_num", run_number(F.col("run_date"), runs).cast("int").alias("_run"))
         .filter(F.col("Ent_num").isNotNull())
         .distinct()
     )
     countries = (
-        feeds.kept("address", check_key=False)
+        feeds.kept("address")
         .filter(F.col("Country").isNotNull())
         .select("Ent_num", run_number(F.col("run_date"), runs).cast("int").alias("_run"), "Country")
         .distinct()
@@ -403,7 +403,7 @@ def list_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Entities whose set of lists changed from one of their runs to the next."""
     feeds = Feeds(spark, folder)
     sets = (
-        feeds.kept("main", check_key=False)
+        feeds.kept("main")
         .filter(F.col("Ent_num").isNotNull())
         .groupBy("Ent_num", "run_date")
         .agg(F.sort_array(F.collect_set("list_name")).alias("_lists"))
@@ -435,7 +435,7 @@ def _content_digests(feeds: Feeds, runs: Column) -> DataFrame:
     """
     parts = []
     for kind, cols in FEED_COLUMNS.items():
-        rows = feeds.kept(kind, check_key=False).filter(F.col("Ent_num").isNotNull())
+        rows = feeds.kept(kind).filter(F.col("Ent_num").isNotNull())
         body = F.to_json(F.struct(F.lit(kind).alias("_feed"), *[F.col(c) for c in cols]))
         parts.append(
             rows.select(
@@ -456,7 +456,7 @@ def run_changes(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
     runs = calendar(feeds.raw("main"))
     listed = (
-        feeds.kept("main", check_key=False)
+        feeds.kept("main")
         .filter(F.col("Ent_num").isNotNull())
         .select("list_name", "Ent_num", run_number(F.col("run_date"), runs).cast("int").alias("_run"))
         .distinct()
@@ -570,7 +570,7 @@ def program_changes(spark: SparkSession, folder: str) -> DataFrame:
     """
     feeds = Feeds(spark, folder)
     sets = (
-        feeds.kept("main", check_key=False)
+        feeds.kept("main")
         .filter(F.col("Ent_num").isNotNull())
         .groupBy("list_name", "Ent_num", "run_date")
         .agg(F.sort_array(F.collect_set("Program")).alias("to_programs"))

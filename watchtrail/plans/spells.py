@@ -181,7 +181,7 @@ def approx_observed_levels(spark: SparkSession, folder: str, relative_error: flo
     nearly exact.  Sketches merge map-side, so no entity list is shuffled.
     """
     feeds = Feeds(spark, folder)
-    rows = listed_countries(feeds, check_key=False).withColumn("Country", recode_country(F.col("Country")))
+    rows = listed_countries(feeds).withColumn("Country", recode_country(F.col("Country")))
     rows = rows.filter(~is_excluded(F.col("Country")) & F.col("Ent_num").isNotNull())
     return rows.groupBy("Country", "run_date").agg(
         F.approx_count_distinct("Ent_num", relative_error).cast("bigint").alias("entities_est")

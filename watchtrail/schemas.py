@@ -70,11 +70,6 @@ SNAPSHOT_SCHEMA = struct_of(SNAPSHOT_COLUMNS)
 HISTORY_SCHEMA = struct_of(HISTORY_COLUMNS)
 
 
-def feed_text_schema(kind: str) -> T.StructType:
-    """All-string positional schema used to read a feed CSV before the key cast."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS[kind]])
-
-
 def panel_schema(group: str = "Country") -> T.StructType:
     return T.StructType(
         [

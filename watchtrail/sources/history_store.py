@@ -4,9 +4,8 @@ Layout under the store's root folder (on storage shared by all executors):
 
 * ``generations/g=<n>-<attempt>/`` -- the Parquet files of generation ``n``
   (a retried write uses a new attempt folder; only the committed one counts);
-* ``commits/`` -- a small Parquet table with one row per committed
-  generation: its number, the last run it includes, the runs it applied and
-  the path of its files.
+* ``commits/g=<n>/`` -- one row for the committed generation ``n``: its number,
+  the last run it includes, the runs it applied and the path of its files.
 
 A generation becomes visible only when its commit row exists, and the commit
 row is written after the generation's files are complete.  A job that stops
@@ -14,6 +13,9 @@ half way therefore leaves the previous generation as the latest readable
 one, and a job never overwrites the generation it reads.  The first
 generation may point at an existing history (for example the saved history
 of the monthly process) without copying it.
+
+A generation is committed only on top of the one it was made from.  If another
+job has committed in the meantime, the commit is refused, so no update is lost.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +43,10 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+class StaleHistory(RuntimeError):
+    """Another job has committed a newer generation; nothing was committed."""
+
+
 class HistoryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -50,7 +57,9 @@ class HistoryStore:
     # -- reading -------------------------------------------------------------
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+            return (
+                self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.commits_path)
+            )
         except Exception as exc:  # no commit written yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -99,9 +108,14 @@ class HistoryStore:
     def _commit(self, generation: int, last_run, runs, path: str, source=None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = (generation, last_run, list(runs), path, now, source)
-        literal_rows(self.spark, COMMIT_SCHEMA, [row]).coalesce(1).write.mode("append").parquet(
-            self.commits_path
-        )
+        try:
+            literal_rows(self.spark, COMMIT_SCHEMA, [row]).coalesce(1).write.mode("errorifexists").parquet(
+                f"{self.commits_path}/g={generation:06d}"
+            )
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            raise StaleHistory(f"generation {generation} of {self.root} exists already") from exc
         self._latest = Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), row)))
 
     def seed(self, path: str, last_run) -> None:

@@ -38,19 +38,20 @@ class Published:
 
     def publish(self, key: str, write: Callable[[str], None]) -> str:
         """Call ``write(path)`` on a fresh folder, then make it the current ``key``."""
-        return self.publish_many(write, {key: ""})[key]
+        return self.publish_many(lambda path: write(path) or {key: ""})[key]
 
-    def publish_many(self, write: Callable[[str], None], subfolders: dict) -> dict:
-        """One write into a fresh folder, then each ``key`` points at its subfolder.
+    def publish_many(self, write: Callable[[str], dict]) -> dict:
+        """One write into a fresh folder, then each key points at its subfolder.
 
+        ``write(path)`` returns the subfolder of each key, ``None`` for a key
+        without rows.
         All pointers are appended in one small write after the files are
         complete.
         """
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         stamp = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/data/{stamp}"
-        write(path)
-        paths = {key: f"{path}/{sub}".rstrip("/") for key, sub in subfolders.items()}
+        paths = {key: "" if sub is None else f"{path}/{sub}".rstrip("/") for key, sub in write(path).items()}
         rows = [(key, p, now, stamp) for key, p in paths.items()]
         literal_rows(self.spark, POINTER_SCHEMA, rows).coalesce(1).write.mode("append").parquet(
             self.pointers_path
@@ -71,5 +72,5 @@ class Published:
 
     def read(self, reader: Callable[[list], DataFrame], keys=None) -> DataFrame | None:
         paths = self.current()
-        chosen = [p for k, p in sorted(paths.items()) if keys is None or k in keys]
+        chosen = [p for k, p in sorted(paths.items()) if p and (keys is None or k in keys)]
         return reader(chosen) if chosen else None

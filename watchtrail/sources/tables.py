@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtrail.functions.keys import checked_key, kept_rows
+from watchtrail.functions.keys import kept_rows
 from watchtrail.schemas import FEED_TABLES
 
 
@@ -38,17 +38,12 @@ class Feeds:
         """The same tables with the lines of some runs; the filter reaches the Parquet scan."""
         return Feeds(self.spark, self.folder, list(runs))
 
-    def kept(self, kind: str, run_date=None, check_key: bool = True) -> DataFrame:
-        """Kept lines of one feed kind, optionally of one run.
+    def kept(self, kind: str, run_date=None) -> DataFrame:
+        """Lines of one feed kind without trailer lines, optionally of one run.
 
-        Trailer lines go first; then, with ``check_key``, every kept line must
-        carry an entity key or the job fails.  Reports that only describe the
-        feeds pass ``check_key=False``.  The run filter reaches the Parquet scan.
+        The run filter reaches the Parquet scan.
         """
         df = self.raw(kind)
         if run_date is not None:
             df = df.filter(F.col("run_date") == F.lit(run_date).cast("date"))
-        df = kept_rows(df, kind)
-        if not check_key:
-            return df
-        return df.withColumn("Ent_num", checked_key(F.col("Ent_num"), kind))
+        return kept_rows(df, kind)
