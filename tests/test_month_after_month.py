@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from tests.conftest import data_dir
 from watchtrail.operators.panel import build_panel as panel_of
 from watchtrail.plans.history import apply_run, backfill_history, catch_up_history, seeded_store
 from watchtrail.plans.jobs import RunRefused, monthly_refresh, publish_vintages
@@ -63,10 +64,10 @@ def test_vintages_go_on_after_a_stop(spark, small, tmp_path):
     assert texts(panels.filter(F.col("run_date") == MAY).drop("run_date")) == texts(panel_of(catch_up_history(spark, folder)))
 
 
-def test_timeline_shows_what_was_known_at_each_run(spark, small, tmp_path):
-    last = "2025-01-31"
-    timeline = pair_timeline(spark, small).filter(F.col("run_date") == last).drop("run_date")
-    folder = until(spark, small, last, tmp_path)
+def test_timeline_shows_what_was_known_at_each_run(spark, tmp_path):
+    last, tables = "2025-01-31", data_dir("odd")  # pairs leave and come back there
+    timeline = pair_timeline(spark, tables).filter(F.col("run_date") == last).drop("run_date")
+    folder = until(spark, tables, last, tmp_path)
     rule = backfill_history(spark, folder).groupBy("Ent_num", "Country").agg(
         F.min("add_date").alias("rule_add_date"),
         F.sort_array(F.collect_set("removal_date")).alias("rule_removal_dates"),
