@@ -56,6 +56,13 @@ def test_two_writers_lose_no_update(spark, small, tmp_path):
     assert HistoryStore(spark, str(tmp_path)).latest_commit()["generation"] == 1
 
 
+def test_a_stop_while_committing_blocks_no_later_run(spark, small, tmp_path):
+    store = seeded_store(spark, small, str(tmp_path))
+    os.makedirs(f"{tmp_path}/commits/g=000001/_temporary/0")
+    assert store.write(store.read(), []) == 1
+    assert HistoryStore(spark, str(tmp_path)).latest_commit()["generation"] == 1
+
+
 def test_vintages_go_on_after_a_stop(spark, small, tmp_path):
     folder = until(spark, small, MAY, tmp_path)
     publish_vintages(spark, folder, f"{tmp_path}/job", [APRIL])

@@ -108,14 +108,17 @@ class HistoryStore:
     def _commit(self, generation: int, last_run, runs, path: str, source=None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = (generation, last_run, list(runs), path, now, source)
+        commit = literal_rows(self.spark, COMMIT_SCHEMA, [row]).coalesce(1)
+        folder = f"{self.commits_path}/g={generation:06d}"
         try:
-            literal_rows(self.spark, COMMIT_SCHEMA, [row]).coalesce(1).write.mode("errorifexists").parquet(
-                f"{self.commits_path}/g={generation:06d}"
-            )
+            commit.write.mode("errorifexists").parquet(folder)
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_ALREADY_EXISTS":
                 raise
-            raise StaleHistory(f"generation {generation} of {self.root} exists already") from exc
+            newest = self.latest_commit(refresh=True)
+            if newest is not None and newest["generation"] >= generation:
+                raise StaleHistory(f"generation {generation} of {self.root} exists already") from exc
+            commit.write.mode("append").parquet(folder)  # a stopped job left the folder without its row
         self._latest = Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), row)))
 
     def seed(self, path: str, last_run) -> None:
