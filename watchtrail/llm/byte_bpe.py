@@ -34,8 +34,8 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 STRETCHES = re.compile(r" (?=\S)")
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
 BLOCK_CHARS = 1_000_000
-REMEMBERED_CHARS = 16_000_000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_CHARS = 8_000_000
+REMEMBERED_WORDS = 200_000
 UNMERGEABLE = 1 << 62
 WIDE = 32
 
@@ -126,6 +126,10 @@ class Vocabulary:
                     words[word] = array("I", self.merge(word)).tobytes()
             yield b"".join(map(words.__getitem__, found))
 
+    def decode(self, ids: bytes) -> str:
+        """The text of ids given as four bytes each; bytes that are no UTF-8 become U+FFFD."""
+        return b"".join(map(self.token_bytes.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+
 
 class Encoder:
     """Encodes whole texts, remembering the ids of stretches between spaces.
@@ -217,15 +221,27 @@ def decoder(spark: SparkSession, path: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = vocabulary(content.value).token_bytes.__getitem__
+        text_of = vocabulary(content.value).decode
         for batch in ids:
-            yield pa.array((b"".join(map(token, memoryview(x.as_py() or b"").cast("I"))).decode("utf-8", "replace") for x in batch), pa.string())
+            yield pa.array((text_of(x.as_py() or b"") for x in batch), pa.string())
 
     return decode
 
 
 def encode_and_decode(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: its key, ``token_ids`` of the whole text, and ``decoded`` text."""
-    spark = docs.sparkSession
-    encoded = docs.select(F.col(key), encoder(spark, path)(F.col(text)).alias("token_ids"))
-    return encoded.select(key, "token_ids", decoder(spark, path)(F.col("token_ids")).alias("decoded"))
+    """Per row: its key, ``token_ids`` of the whole text, and ``decoded`` text.
+
+    One function does both, so a task needs one Python worker and one copy of
+    the vocabulary.
+    """
+    content = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))
+
+    @F.arrow_udf("struct<token_ids: binary, decoded: string>")
+    def code(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, text_of = tree_encoder(content.value), vocabulary(content.value).decode
+        for batch in texts:
+            ids = list(encoder.encode(x.as_py() for x in batch))
+            columns = [pa.array(ids, pa.binary()), pa.array(map(text_of, ids), pa.string())]
+            yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    return docs.select(F.col(key), code(F.col(text)).alias("coded")).select(key, "coded.token_ids", "coded.decoded")
