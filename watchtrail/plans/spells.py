@@ -23,6 +23,8 @@ from watchtrail.operators.spells import listing_spells as spells_of
 from watchtrail.operators.spells import presence
 from watchtrail.plans.sql_common import EXCLUDED_SQL, RECODE_SQL
 from watchtrail.plans.sql_snapshot import snapshot_sql
+from watchtrail.schemas import PAIR
+from watchtrail.session import work_folder
 from watchtrail.sources.tables import Feeds
 
 
@@ -219,8 +221,15 @@ def removal_date_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
 
 def levels_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Code-rule panel levels against observed levels, per country and run."""
-    code_history, _, _ = backfill_and_spells(spark, folder)
-    code = panel_of(code_history, sort=False).select("Country", "Date", F.col("levels").alias("code_levels"))
+    feeds = Feeds(spark, folder)
+    runs = calendar(feeds.raw("main"))
+    listed = listed_countries(feeds).withColumnRenamed("run_date", "Rep_date")
+    # The panel reads its history for records, grid and calendar, so the merge
+    # is written once, without the columns that no panel needs.
+    table = f"{work_folder(spark, 'levels')}/history"
+    history = apply_runs(None, snapshot_of(feeds), runs, listed)
+    history.select(*PAIR, "Rep_date", "add_date", "removal_date").distinct().write.parquet(table)
+    code = panel_of(spark.read.parquet(table), sort=False).select("Country", "Date", F.col("levels").alias("code_levels"))
     observed = observed_panel(spark, folder).select("Country", "Date", F.col("levels").alias("observed_levels"))
     j = code.join(observed, ["Country", "Date"], "full")
     c = F.coalesce(F.col("code_levels"), F.lit(0)).cast("bigint")

@@ -137,9 +137,11 @@ class DeliveryApplier:
         self.panel_path = panel_path
         self.work = work
 
-    def _audited(self):
+    def _audited(self, deliveries: list[int]) -> set[int]:
+        """Those of the given deliveries that an earlier batch has decided on."""
         try:
-            return {r[0] for r in self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path).select("delivery_id").collect()}
+            audit = self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
+            return {r[0] for r in audit.filter(F.col("delivery_id").isin(deliveries)).select("delivery_id").collect()}
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return set()
@@ -181,7 +183,7 @@ class DeliveryApplier:
             "delivery_id", "run_date", "landed_at", "missing"
         ).collect()
         manifests = sorted(manifests, key=lambda r: (r["landed_at"] or dt.datetime.min, r["delivery_id"]))
-        audited = self._audited()
+        audited = self._audited([row["delivery_id"] for row in manifests])
         applied, sources = self.store.applied()
         decisions, to_apply, replayed = [], [], False
         for row in manifests:
