@@ -44,6 +44,13 @@ def test_ids_equal_the_tokenizer_and_decode_to_the_text(odd):
         assert (row.doc_id, bytes(row.token_ids), row.decoded) == (key, wanted_ids(text), text or "")
 
 
+def test_encoding_and_decoding_apart(odd, spark):
+    ids = odd.select("text", byte_bpe.encoder(spark, vocabulary_path())("text").alias("ids"))
+    rows = ids.select("text", "ids", byte_bpe.decoder(spark, vocabulary_path())("ids").alias("decoded")).collect()
+    assert len(rows) == len(ODD)
+    assert all((bytes(row.ids), row.decoded) == (wanted_ids(row.text), row.text or "") for row in rows)
+
+
 def test_deep_trees_merge_like_the_tokenizer():
     random.seed(3)
     word = "".join(random.choice("abcdefgh") for _ in range(5000))
