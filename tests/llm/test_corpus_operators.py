@@ -112,6 +112,18 @@ def test_near_copies_against_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in found} == {k: len(s) for k, s in sets.items()}
 
 
+def test_linked_documents_meet_at_a_hub_outside_their_components(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = {1: "the hub", 2: "first of three", 3: "second of three", 5: " ".join(words), 6: " ".join([*words[:95], "changed"])}
+    # 5 is in a component larger than that of the hub, and 6 is alone.
+    near = spark.createDataFrame([(5, 1, 99, 1), (6, 1, 95, 1)], "id long, hub long, size long, hub_size long")
+    found = spark.createDataFrame([(2, 2), (3, 2), (5, 2)], "id long, component long")
+    sets = spark.createDataFrame([(1, 1), (2, 2), (3, 2), (5, 99), (6, 95)], "id long, size long")
+    groups = near_dedup.unsettled(near, found, sets)
+    links = near_dedup.links_within(groups, spark.createDataFrame(list(texts.items()), "id long, text string"), 80, 2)
+    assert {frozenset(link) for link in links.collect()} == {frozenset((5, 6))}
+
+
 def test_rule_counts_of_small_texts(spark):
     texts = {1: "a b c a b c d", 2: None, 3: "x\nx\n\n y #|\nx", 4: "a a a a", 5: " \t"}
     rows = {r.doc_id: r for r in quality_rules.judged(spark.createDataFrame(list(texts.items()), SCHEMA)).collect()}

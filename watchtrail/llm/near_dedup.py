@@ -9,8 +9,9 @@
     smallest id is the hub, which the others are compared with: by a maximum
     likelihood estimate from the registers first, then on the full sets.
 4.  Documents near a hub but outside its component may still be linked with
-    another member of it.  They are compared with all of its members, through
-    an index of their shingles, so that no pair is emitted unless it is a link.
+    another member of it, or with each other.  All of them are compared, through
+    an index of their shingles.  A pair is emitted only if it is a link, and one
+    link between two components is enough.
 
 Work and rows grow with the members of a bucket, not with their pairs, and
 large components are compared in blocks that many tasks share.
@@ -117,19 +118,20 @@ def compare_blocks(percent: int, words: int) -> Callable[[Iterator[pa.RecordBatc
     """Links between the asking and the other members of each block.
 
     Rows come sorted by block, those that ask first.  Their shingles are indexed;
-    each row then counts what it shares with all of them at once.
+    each row then counts what it shares with all of them at once.  Of the links
+    between two components, a block gives one.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, asking, sets, index = None, [], [], None
+        at, asking, sets, index, joined = None, [], [], None, set()
         links: list[tuple[int, int]] = []
         for batch in batches:
-            for block, asks, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
+            for block, asks, key, component, text in zip(*(batch.column(i).to_pylist() for i in range(4)), batch.column(4)):
                 hashes = shingles(text.as_py(), words)
                 if block != at:
-                    at, asking, sets, index = block, [], [], None
+                    at, asking, sets, index, joined = block, [], [], None, set()
                 if asks:
-                    asking.append(key)
+                    asking.append((key, component))
                     sets.append(hashes)
                     continue
                 if index is None:
@@ -137,6 +139,7 @@ def compare_blocks(percent: int, words: int) -> Callable[[Iterator[pa.RecordBatc
                     terms = np.concatenate(sets) if sets else np.empty(0, np.uint64)
                     order = np.argsort(terms, kind="stable")
                     index, owners, sizes = terms[order], owners[order], np.array([len(s) for s in sets])
+                    sides = np.array([c for _, c in asking], np.int64)
                 low, high = np.searchsorted(index, hashes), np.searchsorted(index, hashes, "right")
                 if len(sets) == 1:
                     shared = np.array([(high > low).sum()])
@@ -145,7 +148,12 @@ def compare_blocks(percent: int, words: int) -> Callable[[Iterator[pa.RecordBatc
                     places = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
                     shared = np.bincount(owners[places], minlength=len(sets))
                 linked = 100 * shared >= percent * (sizes + len(hashes) - shared)
-                links += [(asking[i], key) for i in np.flatnonzero(linked) if asking[i] != key]
+                places = np.flatnonzero(linked & (sides != component))
+                for i in places[np.unique(sides[places], return_index=True)[1]]:
+                    asker, side = asking[i]
+                    if (side, component) not in joined:
+                        joined.add((side, component))
+                        links.append((asker, key))
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
                 links = []
@@ -156,21 +164,22 @@ def compare_blocks(percent: int, words: int) -> Callable[[Iterator[pa.RecordBatc
 def links_within(groups: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
     """Links on full sets, within groups, between ids that ask and all others.
 
-    ``groups`` has the columns ``group``, ``id``, ``asks`` and ``size``.  Both
-    sides of a large group are dealt out in blocks of bounded size.
+    ``groups`` has the columns ``group``, ``id``, ``component``, ``asks`` and
+    ``size``.  Ids of one component need no link.  Both sides of a large group are
+    dealt out in blocks of bounded size.
     """
     volume = groups.groupBy("group").agg(
         *(F.expr(f"cast(ceil(sum(if({side}, size, 0)) / {BLOCK_SHINGLES}) as int)").alias(name) for side, name in (("asks", "ask_blocks"), ("not asks", "blocks")))
     )
     dealt = groups.join(volume, "group").select(
-        "id", "asks", "group",
+        "id", "component", "asks", "group",
         F.expr("pmod(xxhash64(id), if(asks, ask_blocks, blocks))").alias("own"),
         F.explode(F.expr("sequence(0, if(asks, blocks, ask_blocks) - 1)")).alias("other"),
     )
     block = F.when(F.col("asks"), F.struct("group", F.col("own").cast("long"), F.col("other").cast("long"))).otherwise(
         F.struct("group", F.col("other").cast("long"), F.col("own").cast("long"))
     )
-    rows = dealt.select(F.xxhash64(block).alias("block"), "asks", "id").join(texts, "id").select("block", "asks", "id", "text")
+    rows = dealt.select(F.xxhash64(block).alias("block"), "asks", "id", "component").join(texts, "id").select("block", "asks", "id", "component", "text")
     sorted_rows = rows.repartition("block").sortWithinPartitions("block", F.desc("asks"))
     return sorted_rows.mapInArrow(compare_blocks(percent, words), "a long, b long")
 
@@ -204,7 +213,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     to_hubs = best.select(F.col("hub").alias("group"), "id", F.lit(False).alias("asks"), "size").unionByName(
         best.select(F.col("hub").alias("group"), F.col("hub").alias("id"), F.lit(True).alias("asks"), F.col("hub_size").alias("size")).distinct()
     )
-    links = saved(links_within(to_hubs, texts, percent, words), "links")
+    links = saved(links_within(to_hubs.withColumn("component", F.col("id")), texts, percent, words), "links")
     found = components(links)
     more = saved(links_within(unsettled(near, found, sets), texts, percent, words), "links")
     found = components(links.unionByName(more))
@@ -218,7 +227,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 def unsettled(near: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
     """Groups for another comparison: components with the ids near them but not in them.
 
-    Of two components near each other, the ids of the smaller one ask.
+    An id always enters its hub's component, where it meets the other ids near that
+    hub.  A hub also enters the id's component if its own is the smaller one.  In each
+    group all ask but those of the component with the most shingles there, so every
+    two ids of different components are compared.
     """
     counted = found.join(found.groupBy("component").agg(F.count("*").alias("members")), "component")
     sides = near.select("id", "hub", "size", "hub_size")
@@ -228,15 +240,16 @@ def unsettled(near: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
             {f"{side}_component": F.coalesce(f"{side}_component", side), f"{side}_members": F.coalesce(f"{side}_members", F.lit(1))}
         )
     apart = sides.filter("id_component <> hub_component")
-    id_asks = F.expr("struct(id_members, -id_component) < struct(hub_members, -hub_component)")
-    asking = apart.select(
-        F.when(id_asks, F.col("hub_component")).otherwise(F.col("id_component")).alias("group"),
-        F.when(id_asks, F.col("id")).otherwise(F.col("hub")).alias("id"),
-        F.when(id_asks, F.col("size")).otherwise(F.col("hub_size")).alias("size"),
-    ).distinct()
-    asking = saved(asking, "asking")
-    groups = asking.select("group").distinct()
+    id_enters = F.struct(F.col("hub_component").alias("group"), "id", "size", F.col("id_component").alias("component"))
+    hub_enters = F.struct(F.col("id_component").alias("group"), F.col("hub").alias("id"), F.col("hub_size").alias("size"), F.col("hub_component").alias("component"))
+    hub_smaller = F.expr("struct(hub_members, -hub_component) < struct(id_members, -id_component)")
+    entering = apart.select(F.explode(F.when(hub_smaller, F.array(id_enters, hub_enters)).otherwise(F.array(id_enters))).alias("e"))
+    entering = saved(entering.select("e.*").distinct(), "entering")
+    groups = entering.select("group").distinct()
     alone = groups.join(found, groups.group == found.component, "left_anti").select("group", F.col("group").alias("id"))
     within = found.join(groups, found.component == groups.group).select("group", "id").unionByName(alone)
-    others = within.join(sets.select("id", "size"), "id").select("group", "id", "size").unionByName(asking.select("group", "id", "size"))
-    return asking.withColumn("asks", F.lit(True)).unionByName(others.withColumn("asks", F.lit(False)))
+    rows = within.join(sets.select("id", "size"), "id").select("group", "id", "size", F.col("group").alias("component")).unionByName(entering)
+    volumes = rows.groupBy("group", "component").agg(F.sum("size").alias("volume"))
+    answering = volumes.groupBy("group").agg(F.max_by("component", F.struct("volume", "component")).alias("answering"))
+    sided = rows.join(answering, "group").withColumn("asks", F.explode(F.when(F.col("component") == F.col("answering"), F.array(F.lit(False))).otherwise(F.array(F.lit(True), F.lit(False)))))
+    return sided.drop("answering")
