@@ -24,6 +24,7 @@ ODD = [
     (None, "no key"),
 ]
 SCHEMA = "doc_id long, text string"
+PAGES = "page_id long, url string, html string"
 
 
 @pytest.fixture(scope="module")
@@ -189,3 +190,29 @@ def test_pages_give_the_article_of_the_shared_template(spark):
     ]
     found = html_extraction.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {1: "One & all\n\nFirst part goes on\n\nNext", 2: "Two", 3: "", 4: "plain text, <cut"}
+
+
+@pytest.mark.parametrize("wrapper", ["<div class='content-sidebar-wrap'>", "<div id='search-results-page'>", "<form>"])
+def test_wrappers_with_telling_names_keep_the_article(spark, wrapper):
+    pages = [(1, "http://a.example/1", f"<body>{wrapper}<article><p>All of it</p><div class='share'>Share</div></article><nav>Menu</nav>")]
+    assert html_extraction.extracted(spark.createDataFrame(pages, PAGES)).first().text == "All of it"
+
+
+def test_title_lead_and_short_sections_stay_with_the_body(spark):
+    article = "<article><h1>Title {0}</h1><p>Lead {0}</p><div class='body'>" + "<p>Long text {0}</p>" * 20 + "</div><div class='more'>End {0}</div></article>"
+    pages = [(i, f"http://a.example/{i}", f"<body>{article.format(i)}</body>") for i in range(6)]
+    found = html_extraction.extracted(spark.createDataFrame(pages, PAGES)).collect()
+    assert {r.page_id: r.text for r in found} == {i: "\n\n".join([f"Title {i}", f"Lead {i}", *[f"Long text {i}"] * 20, f"End {i}"]) for i in range(6)}
+
+
+def test_blocks_that_a_host_repeats_are_left_out(spark):
+    pages = [(i, f"http://a.example/{i}", f"<body><div class='x'>Welcome to us</div><div class='y'><p>Text {i}</p></div></body>") for i in range(9)]
+    pages += [(9, "http://a.example/9", "<body><table><tr><td>Other markup</td></tr></table></body>"), (10, "http://b.example/", pages[0][2])]
+    found = {r.page_id: r.text for r in html_extraction.extracted(spark.createDataFrame(pages, PAGES)).collect()}
+    assert found == {i: f"Text {i}" for i in range(9)} | {9: "Other markup", 10: "Welcome to us\n\nText 0"}
+
+
+def test_deeply_nested_elements_close_only_themselves(spark):
+    page = f"<body><article><p>Before</p>{'<div>' * 3000}<nav>Menu</nav>deep{'</div>' * 3000}<p>After</p></article></body>"
+    found = html_extraction.extracted(spark.createDataFrame([(1, "http://a.example/", page)], PAGES)).first()
+    assert found.text == "Before\n\ndeep\n\nAfter"

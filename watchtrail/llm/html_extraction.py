@@ -1,19 +1,18 @@
-"""Main text of web pages, found through the template that pages of a host share.
-
-An element's token is its path of block elements with their classes.  Over the
-pages of a host, each token has an occurrence vector: how often it stands on each
-page.  Tokens with equal vectors form an equivalence class.  The class of tokens
-that stand once on every page is the template's frame; nested in one another by
-their paths, its elements part the page into regions, and text fills the slots
-that remain.  The region that holds most of the host's text holds the article.
-
-Vectors are compared by a sum of hashes over pages, so a host of any number of
-pages is aggregated before it is shuffled, and a template is one short row.
-
-Defined results: a null page has an empty text.  Pages without the region of
-their host's template give the text of their ``article``, ``main`` or ``body``.
-Character references are decoded, white space within a block becomes one space,
-and blocks are joined by an empty line.  Repeated rows are extracted alike.
+"""Main text of web pages, without what the template of their host repeats.
+
+A page's ``main`` and ``article`` elements hold its article if most of the text is
+in them; otherwise the whole page does.  All text there is kept but for two kinds:
+
+1.  Elements that their tag, class, id or role marks as menus, notices, comments and
+    the like.  One that holds the article, or most of its text, is never left out.
+2.  Blocks of text that the template repeats: those in the same kind of element on
+    nearly all of a host's pages.  Pages of equal text count once, and a host with
+    few pages has no template.
+
+Defined results: a null page has an empty text.  A page of nothing but repeated
+blocks keeps them.  Character references are decoded, white space within a block
+becomes one space, and blocks are joined by an empty line.  Repeated rows are
+extracted alike.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +34,10 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 HOLDERS = frozenset("article body center div main section table tbody td tr".split())
-# Elements that never hold an article's text.
-APART = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe map menu nav noscript object script select style svg template textarea title video audio".split()
-)
+# Elements whose text is never shown as part of an article.
+HIDDEN = frozenset("canvas datalist head iframe map noscript object script select style svg template textarea title video audio".split())
+# Elements beside an article, unless they hold it.
+BESIDE = frozenset("aside button dialog footer form header menu nav".split())
 # Words of class names, ids and roles that mark such elements.
 APART_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs byline comment comments complementary consent contentinfo cookie cookies
@@ -48,128 +48,143 @@ CLOSED_BY_SAME = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split(
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+# A block is the template's if it is on this share of a host's pages, given enough pages.
+ENOUGH_PAGES, TEMPLATE_SHARE = 5, 0.8
+
+
 class Outline(HTMLParser):
-    """Reads a page as blocks of text, each with the path of the element it stands in."""
+    """Reads a page as elements, each with the number of its parent, and blocks of text in them."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.path: list[tuple[str, str, bool]] = [("", "", False)]
-        self.seen: Counter[str] = Counter()
-        self.blocks: list[tuple[str, bool, list[str]]] = []
+        self.tags, self.parents, self.marked = [""], [0], [False]
+        self.path = [0]
+        self.open: Counter[str] = Counter()
+        self.blocks: list[list[tuple[int, str]]] = []
         self.fresh = True
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br" or tag in VOID:
+        if tag in VOID:
             self.handle_data(" ")
             return
-        names = [v for k, v in attrs if k in ("class", "id", "role") and v]
-        words = {w.lower() for name in names for w in WORD.findall(name)}
-        apart = self.path[-1][2] or tag in APART or bool(words & APART_WORDS and tag not in ("html", "body", "article", "main"))
-        if tag in INLINE and apart == self.path[-1][2]:
-            return
-        if tag not in INLINE:
+        words = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in WORD.findall(v)}
+        marked = tag in BESIDE or bool(words & APART_WORDS and tag not in ("html", "body", "article", "main"))
+        if tag in INLINE:
+            # Others need no element, unless their end tag could be taken for that of one around them.
+            if not marked and not self.open[tag]:
+                return
+        else:
             self.fresh = True
-            if tag in CLOSED_BY_SAME or self.path[-1][0] == "p":
-                self._close("p" if self.path[-1][0] == "p" else tag)
-                apart = apart if tag in APART or words & APART_WORDS else self.path[-1][2]
-        if len(self.path) < 200:
-            label = tag + "".join("." + n for n in sorted(v.split()[0] for v in names if v.split()))
-            self.path.append((tag, f"{self.path[-1][1]}/{label}", apart))
-            self.seen[self.path[-1][1]] += 1
+            if self.tags[self.path[-1]] == "p":
+                self._leave(len(self.path) - 1)
+            elif tag in CLOSED_BY_SAME:
+                self._close(tag)
+        self.tags.append(tag)
+        self.parents.append(self.path[-1])
+        self.marked.append(marked)
+        self.path.append(len(self.tags) - 1)
+        self.open[tag] += 1
+
+    def _leave(self, depth: int) -> None:
+        self.open.subtract(self.tags[e] for e in self.path[depth:])
+        del self.path[depth:]
 
     def _close(self, tag: str) -> None:
-        for depth in range(len(self.path) - 1, 0, -1):
-            if self.path[depth][0] == tag:
-                del self.path[depth:]
+        for depth in range(len(self.path) - 1, 0, -1) if self.open[tag] else ():
+            name = self.tags[self.path[depth]]
+            if name == tag:
+                self._leave(depth)
                 return
-            if self.path[depth][0] in HOLDERS or self.path[depth][0] in ("ul", "ol", "dl"):
+            if name in HOLDERS or name in ("ul", "ol", "dl"):
                 return
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in VOID:
             self.fresh = True
-        for depth in range(len(self.path) - 1, 0, -1):
-            if self.path[depth][0] == tag:
-                del self.path[depth:]
-                return
+        if self.open[tag]:
+            self._leave(next(d for d in range(len(self.path) - 1, 0, -1) if self.tags[self.path[d]] == tag))
 
     def handle_data(self, data: str) -> None:
-        if self.path[-1][2] and self.path[-1][0] in INLINE and not self.fresh:
-            return
         if self.fresh:
-            self.blocks.append((self.path[-1][1], self.path[-1][2], []))
+            self.blocks.append([])
             self.fresh = False
-        elif self.blocks[-1][1] != self.path[-1][2]:
-            self.blocks.append((self.path[-1][1], self.path[-1][2], []))
-        self.blocks[-1][2].append(data)
+        self.blocks[-1].append((self.path[-1], data))
+
+    def inherited(self, own: list[bool]) -> list[bool]:
+        """Which elements have a property or stand in one that has it."""
+        out = own[:1]
+        for element in range(1, len(own)):
+            out.append(own[element] or out[self.parents[element]])
+        return out
+
+    def chars(self, left_out: list[bool]) -> list[int]:
+        """Characters of text in each element, but for what is left out."""
+        counts = [0] * len(self.tags)
+        for element, data in (part for block in self.blocks for part in block):
+            if not left_out[element]:
+                counts[element] += len(data.strip())
+        for element in range(len(counts) - 1, 0, -1):
+            counts[self.parents[element]] += counts[element]
+        return counts
 
     def texts(self) -> list[tuple[str, str]]:
-        """Path and text of each block that isn't set apart, in page order."""
-        joined = ((path, " ".join("".join(parts).split())) for path, apart, parts in self.blocks if not apart)
-        return [(path, text) for path, text in joined if text]
-
-
-def within(path: str, region: str) -> bool:
-    return path == region or path.startswith(region + "/")
-
-
-def tokens(html: str | None) -> list[dict[str, object]]:
-    """Each holder element's token, how often it occurs, and the characters of text in it."""
-    page = Outline(html or "")
-    chars: Counter[str] = Counter()
-    for path, text in page.texts():
-        parts = path.split("/")
-        for depth in range(2, len(parts) + 1):
-            chars["/".join(parts[:depth])] += len(text)
-    return [{"token": t, "times": n, "chars": chars[t]} for t, n in page.seen.items() if t.rsplit("/", 1)[-1].split(".")[0] in HOLDERS]
-
-
-def main_text(html: str | None, region: str | None) -> str:
-    """Text of a page's region, or of its article where the page lacks the region."""
-    page = Outline(html or "")
-    texts = page.texts()
-    if not region or not page.seen[region]:
-        holders = [t for name in ("article", "main", "body") for t in page.seen if t.rsplit("/", 1)[-1].split(".")[0] == name]
-        region = next((t for t in holders if any(within(path, t) for path, _ in texts)), "")
-    return "\n\n".join(text for path, text in texts if within(path, region))
-
-
-def main_region(frame: list[dict[str, object]]) -> str:
-    """The innermost framed element that holds nearly all text of the element around it."""
-    chars = {t["token"]: t["chars"] for t in frame}
-    region = min((t for t in chars if t.endswith("/body") or "/body." in t), key=len, default="")
-    while True:
-        inner = [t for t in chars if t != region and within(t, region)]
-        best = max(inner, key=lambda t: (chars[t], -len(t)), default=None)
-        if best is None or 10 * chars[best] < 8 * chars.get(region, 0) or not chars[best]:
-            return region
-        region = best
+        """Tag and text of each block of the article, in page order."""
+        hidden = self.inherited([tag in HIDDEN for tag in self.tags])
+        chars = self.chars(hidden)
+        marked, article = list(self.marked), 0
+        for name in ("main", "article"):
+            largest = max((e for e, tag in enumerate(self.tags) if tag == name), key=chars.__getitem__, default=0)
+            article = article or largest
+            while largest:
+                marked[largest] = False
+                largest = self.parents[largest]
+        for element, tag in enumerate(self.tags):
+            if marked[element] and (tag not in BESIDE or tag == "form") and 2 * chars[element] > chars[article]:
+                marked[element] = False
+        apart = self.inherited([m or tag in HIDDEN for m, tag in zip(marked, self.tags)])
+        inside = self.inherited([tag in ("main", "article") for tag in self.tags])
+        kept = self.chars(apart)[0]
+        within = self.chars([a or not i for a, i in zip(apart, inside)])[0]
+        if 2 * within > kept:
+            apart = [a or not i for a, i in zip(apart, inside)]
+        found = []
+        for block in self.blocks:
+            parts = [(e, data) for e, data in block if not apart[e]]
+            text = " ".join("".join(data for _, data in parts).split())
+            if text:
+                found.append((self.tags[parts[0][0]], text))
+        return found
+
+
+def token(tag: str, text: str) -> int:
+    """A signed 64-bit hash of a block and the kind of element it stands in."""
+    return xxhash.xxh3_64_intdigest(f"{tag} {text}") - 2**63
+
+
+def main_text(html: str | None, template: list[int] | None) -> str:
+    """A page's article without the blocks of its host's template."""
+    texts = Outline(html or "").texts()
+    repeated = set(template or ())
+    own = [text for tag, text in texts if token(tag, text) not in repeated] if repeated else []
+    return "\n\n".join(own or [text for _, text in texts])
 
 
 def host_templates(pages: DataFrame, html: str) -> DataFrame:
-    """One row per host: the region of its template that holds the articles."""
+    """One row per host that has a template: the hashes of the blocks it repeats."""
 
-    @F.arrow_udf("array<struct<token: string, times: int, chars: bigint>>")
+    @F.arrow_udf("array<bigint>")
     def page_tokens(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("token", pa.string()), ("times", pa.int32()), ("chars", pa.int64())]))
         for batch in texts:
-            yield pa.array([tokens(x.as_py()) for x in batch], kind)
-
-    @F.arrow_udf("string")
-    def region(frames: pa.Array) -> pa.Array:
-        return pa.array([main_region(frame) for frame in frames.to_pylist()], pa.string())
+            yield pa.array([sorted({token(*block) for block in Outline(x.as_py() or "").texts()}) for x in batch], pa.list_(pa.int64()))
 
-    found = pages.select("host", "page", page_tokens(F.col(html)).alias("tokens"))
-    # An inner explode would read every page twice, to filter out those without tokens first.
-    each = found.select("host", "page", F.explode_outer("tokens").alias("t")).select("host", "page", "t.*")
-    # The sum of a hash of page and count stands for the occurrence vector.  Decimals don't overflow.
-    vector = F.sum(F.xxhash64("page", "times").cast("decimal(20,0)"))
-    classes = each.groupBy("host", "token").agg(vector.alias("vector"), F.sum("chars").alias("chars"))
-    once = found.groupBy("host").agg(F.sum(F.xxhash64("page", F.lit(1)).cast("decimal(20,0)")).alias("vector"))
-    frame = classes.join(once, ["host", "vector"]).groupBy("host").agg(F.collect_list(F.struct("token", "chars")).alias("frame"))
-    return frame.select("host", region("frame").alias("region"))
+    found = pages.select("host", page_tokens(F.col(html)).alias("tokens"))
+    distinct = saved(found.groupBy("host", F.xxhash64("tokens").alias("content")).agg(F.first("tokens").alias("tokens")), "page_blocks")
+    hosts = distinct.groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= ENOUGH_PAGES)
+    each = distinct.select("host", F.explode("tokens").alias("token")).groupBy("host", "token").agg(F.count("*").alias("times")).filter("times > 1")
+    repeated = each.join(hosts, "host").filter(F.col("times") >= TEMPLATE_SHARE * F.col("pages"))
+    return repeated.groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
 def extracted(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -180,7 +195,7 @@ def extracted(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
 
     @F.arrow_udf("string")
     def text(pages: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch, regions in pages:
-            yield pa.array([main_text(x.as_py(), r.as_py()) for x, r in zip(batch, regions)], pa.string())
+        for batch, repeated in pages:
+            yield pa.array([main_text(x.as_py(), r.as_py()) for x, r in zip(batch, repeated)], pa.string())
 
-    return read.join(templates, "host", "left").select(F.col("page").alias(key), F.col("page_url").alias(url), text("html", "region").alias("text"))
+    return read.join(templates, "host", "left").select(F.col("page").alias(key), F.col("page_url").alias(url), text("html", "template").alias("text"))
