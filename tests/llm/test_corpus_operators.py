@@ -178,6 +178,33 @@ def test_wrapped_licence_sentences_match_the_longest_rule():
     assert license_scan.sentence_ids(None) == license_scan.sentence_ids("") == []
 
 
+def test_bsd_texts_that_name_a_holder_have_three_clauses():
+    names = license_scan.SENTENCES["bsd-names"].replace("the copyright holder", "Example Inc.")
+    clauses = [license_scan.SENTENCES[f"bsd-{part}"] for part in ("grant", "source", "binary")]
+    for text in ("\n".join([*clauses, names]), "{} 1. {} 2. {} 3. {}".format(*clauses, names), "\n".join([*clauses, names.replace("Inc. ", "Inc.\n# ")])):
+        assert license_scan.matched(license_scan.sentence_ids(text)) == ["BSD-3-Clause"]
+
+
+@pytest.mark.parametrize(
+    ("text", "licence"),
+    [
+        ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("This project is released under the GNU Affero General Public License v3.0.", "AGPL-3.0-only"),
+        ("Distributed under GPLv3 or later.", "GPL-3.0-or-later"),
+        ("This work is licensed under CC0 1.0 Universal.", "CC0-1.0"),
+        (license_scan.SENTENCES["gpl-or-later"], "GPL-3.0-or-later"),
+        (license_scan.SENTENCES["gpl-or-later"].replace("GNU General", "GNU Affero General"), "AGPL-3.0-or-later"),
+        (license_scan.SENTENCES["gpl-2-or-later"].replace("program", "library").replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1"), "LGPL-2.1-or-later"),
+        ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "EPL-2.0"),
+        ("Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\nfreely, subject to the following restrictions:", "Zlib"),
+        ("To the extent possible under law, Example Ltd. has waived all copyright and related or neighboring rights to Example.", "CC0-1.0"),
+    ],
+)
+def test_notices_of_common_licences(text, licence):
+    assert license_scan.matched(license_scan.sentence_ids(text)) == [licence]
+
+
 def test_pages_give_the_article_of_the_shared_template(spark):
     def page(body):
         return f"<html><body><nav><a>Menu</a></nav><div class='cookie-notice'>We bake</div><div id=x>{body}</div><aside>more</aside><footer>f</footer></body></html>"

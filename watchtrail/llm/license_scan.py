@@ -6,6 +6,9 @@ the text, are then matched with ordered rules: a rule is a sequence of
 identifiers and the licence it means.  The first rule that fits at a place
 counts, and its sentences are used up; a sentence that no rule uses is passed by.
 
+Names that vary within a sentence, such as the copyright holder's, are replaced
+first.  Short notices ("Licensed under CC BY 4.0.") are known by the licence's name.
+
 Sentences may be wrapped over lines and carry comment marks.  A line may also be
 a sentence of its own, without a full stop around it.
 
@@ -45,6 +48,13 @@ SENTENCES = {
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
     "cc-by-4": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc-by-sa-4": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "cc0-waiver": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "cc0-dedication": "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
+    "epl-1": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    "epl-2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "epl-2-long": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which is available at http://www.eclipse.org/legal/epl-2.0.",
     "public-domain": "This is free and unencumbered software released into the public domain.",
 }
 # Rules in order: the longer ones of a family come first.
@@ -54,6 +64,7 @@ RULES = [
     (("mit-grant",), "MIT"),
     (("isc-grant",), "ISC"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
+    (("bsd-grant", "bsd-source", "bsd-binary", "bsd-author"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("bsd-grant", "bsd-source"), "BSD-1-Clause"),
     (("apache-2",), "Apache-2.0"),
@@ -70,11 +81,70 @@ RULES = [
     (("cc-by-sa-4",), "CC-BY-SA-4.0"),
     (("cc-by-4",), "CC-BY-4.0"),
     (("public-domain",), "Unlicense"),
+    (("zlib-grant",), "Zlib"),
+    (("cc0-waiver",), "CC0-1.0"),
+    (("cc0-dedication",), "CC0-1.0"),
+    (("epl-1",), "EPL-1.0"),
+    (("epl-2",), "EPL-2.0"),
+    (("epl-2-long",), "EPL-2.0"),
 ]
+# Names by which short notices call a licence.
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License", "zlib/libpng License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD-3-Clause"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License 1.0", "Eclipse Public License, version 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "EPL 2.0"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "CC0 1.0 Universal License", "Creative Commons Zero v1.0 Universal", "Creative Commons CC0 1.0 Universal License"],
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for code, title in CREATIVE_COMMONS.items():
+    for version, area in (("3.0", "Unported"), ("4.0", "International")):
+        long = f"Creative Commons {title} {version}"
+        NAMES[f"CC-{code}-{version}"] = [f"CC {code} {version}", f"CC {code} {version} License", long, f"{long} License", f"{long} {area}", f"{long} {area} License"]
+GNU = {"GPL": ("General", "2.0", "3.0"), "LGPL": ("Lesser General", "2.1", "3.0"), "AGPL": ("Affero General", "3.0")}
+for code, (title, *versions) in GNU.items():
+    for version in versions:
+        full, short = f"GNU {title} Public License", version.removesuffix(".0")
+        only = [f"{name}{v}" for v in dict.fromkeys((version, short)) for name in (f"{full} ", f"{full} v", f"{full} version ", f"{code} ", f"{code}v", f"GNU {code} ", f"GNU {code}v")]
+        NAMES[f"{code}-{version}-only"] = [*only, f"{code}-{version}-only"]
+        NAMES[f"{code}-{version}-or-later"] = [name + end for name in only for end in (" or later", " or any later version", " or (at your option) any later version")]
+        free = "This program is free software; you can redistribute it and/or modify it under the terms of the"
+        later = f"{free} {full} as published by the Free Software Foundation; either version {{}} of the License, or (at your option) any later version."
+        alone = f"{free} {full}, version {{}}, as published by the Free Software Foundation."
+        for v in dict.fromkeys((version, short)):
+            for kind, text in (("or-later", later), ("only", alone)):
+                if code != "GPL" or kind == "only":
+                    SENTENCES[f"{code.lower()}-{v}-{kind}"] = text.format(v)
+                    RULES += [((f"{code.lower()}-{v}-{kind}", "gpl-warranty"), f"{code}-{version}-{kind}"), ((f"{code.lower()}-{v}-{kind}",), f"{code}-{version}-{kind}")]
+RULES += [((f"notice-{licence}",), licence) for licence in NAMES]
 # Every known sentence has one of these, so other sentences need no further look.
-SIGNS = re.compile(r"licen[sc]|permission|redistribut|warrant|public\s+domain", re.IGNORECASE)
-SENTENCE_END = re.compile(r"(?<=[.:!?])\s+(?=\D)")
+SIGNS = re.compile(r"licen[sc]|permission|redistribut|warrant|public\s+domain|neighboring|under\s+(?:the\s+)?(?:MIT|CC|BSD|Apache|MPL|EPL|GNU|[AL]?GPL)", re.IGNORECASE)
+# No sentence ends before these words: "Example Inc. nor", "free software: you can".  The number of a clause starts one.
+SENTENCE_END = re.compile(r"(?<=[.:!?])\s+(?!\W*(?:nor|and|or|has|have|you)\b)(?=\D|\d+[.)]\s)")
 WORDS = re.compile(r"[^\W_]+(?:\.\d+)*")
+# Parts that vary, with the words that stand for them in the sentences above.
+VARYING = [
+    (re.compile(r"^neither the names? of .{1,200}? nor the names of (?:its|his|her|their|any|the) contributors"), "neither the name of the copyright holder nor the names of its contributors"),
+    (re.compile(r"^.{1,100}? is free software you can"), "this program is free software you can"),
+    (re.compile(r"^to the extent possible under law .{1,200}? (?:has|have) waived (all copyright and related or neighboring rights to) .{1,200}"), r"to the extent possible under law the author has waived \1 this work"),
+    (re.compile(r"^to the extent possible under law .{1,200}? (?:has|have) dedicated"), "to the extent possible under law the author has dedicated"),
+]
+NOTICE = re.compile(
+    r"^(?:.{1,100}? (?:is|are) )?(?:(?:dual )?licen[sc]ed|released|distributed|published|(?:made )?available) under (?:the )?(?:terms of (?:the )?)?(?:an? )?(.+)$"
+)
 
 
 def normalised(text: str) -> str:
@@ -83,7 +153,20 @@ def normalised(text: str) -> str:
 
 
 KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
-LONGEST = max(len(text.split()) for text in KNOWN)
+NAMED = {normalised(name): f"notice-{licence}" for licence, names in NAMES.items() for name in names}
+# Holders' names may make a sentence longer.
+LONGEST = max(len(text.split()) for text in KNOWN) + 30
+
+
+def identified(sentence: str) -> str | None:
+    """The identifier of a normalised sentence, if it is known."""
+    if sentence in KNOWN:
+        return KNOWN[sentence]
+    for pattern, usual in VARYING:
+        if pattern.match(sentence):
+            return KNOWN.get(pattern.sub(usual, sentence))
+    notice = NOTICE.match(sentence)
+    return NAMED.get(notice[1]) if notice else None
 
 
 def sentence_ids(text: str | None) -> list[str]:
@@ -100,8 +183,9 @@ def sentence_ids(text: str | None) -> list[str]:
             run = ""
             for end in range(at, len(lines)):
                 run = f"{run} {lines[end]}".lstrip()
-                if run in KNOWN:
-                    found.append(KNOWN[run])
+                known = identified(run)
+                if known:
+                    found.append(known)
                     at = end
                     break
                 if run.count(" ") >= LONGEST:
