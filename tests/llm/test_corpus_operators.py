@@ -225,6 +225,13 @@ def test_wrappers_with_telling_names_keep_the_article(spark, wrapper):
     assert html_extraction.extracted(spark.createDataFrame(pages, PAGES)).first().text == "All of it"
 
 
+def test_long_advertisements_stay_out_and_long_wrapped_texts_stay_in():
+    advertised = "<body><div class='ad'>Much longer than the article</div><article>Short</article></body>"
+    assert html_extraction.main_text(advertised, None) == "Short"
+    wrapped = f"<body><div class='has-sidebar'><p>{'Long text. ' * 200}</p></div><article>Teaser</article></body>"
+    assert html_extraction.main_text(wrapped, None) == f"{'Long text. ' * 200}".strip() + "\n\nTeaser"
+
+
 def test_title_lead_and_short_sections_stay_with_the_body(spark):
     article = "<article><h1>Title {0}</h1><p>Lead {0}</p><div class='body'>" + "<p>Long text {0}</p>" * 20 + "</div><div class='more'>End {0}</div></article>"
     pages = [(i, f"http://a.example/{i}", f"<body>{article.format(i)}</body>") for i in range(6)]
@@ -233,10 +240,15 @@ def test_title_lead_and_short_sections_stay_with_the_body(spark):
 
 
 def test_blocks_that_a_host_repeats_are_left_out(spark):
-    pages = [(i, f"http://a.example/{i}", f"<body><div class='x'>Welcome to us</div><div class='y'><p>Text {i}</p></div></body>") for i in range(9)]
+    pages = [(i, f"http://a.example/{i}", f"<body><div class='x'>Welcome to us</div><div class='y'><p>Text of page {i}</p></div></body>") for i in range(9)]
     pages += [(9, "http://a.example/9", "<body><table><tr><td>Other markup</td></tr></table></body>"), (10, "http://b.example/", pages[0][2])]
     found = {r.page_id: r.text for r in html_extraction.extracted(spark.createDataFrame(pages, PAGES)).collect()}
-    assert found == {i: f"Text {i}" for i in range(9)} | {9: "Other markup", 10: "Welcome to us\n\nText 0"}
+    assert found == {i: f"Text of page {i}" for i in range(9)} | {9: "Other markup", 10: "Welcome to us\n\nText of page 0"}
+
+
+def test_copies_of_an_article_on_one_host_stay_whole():
+    shared = html_extraction.token("p", "Shared by all copies")
+    assert html_extraction.main_text("<p>Shared by all copies</p><p>Own</p>", [shared]) == "Shared by all copies\n\nOwn"
 
 
 def test_deeply_nested_elements_close_only_themselves(spark):

@@ -9,7 +9,7 @@ in them; otherwise the whole page does.  All text there is kept but for two kind
     nearly all of a host's pages.  Pages of equal text count once, and a host with
     few pages has no template.
 
-Defined results: a null page has an empty text.  A page of nothing but repeated
+Defined results: a null page has an empty text.  A page that is mostly repeated
 blocks keeps them.  Character references are decoded, white space within a block
 becomes one space, and blocks are joined by an empty line.  Repeated rows are
 extracted alike.
@@ -48,6 +48,8 @@ CLOSED_BY_SAME = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split(
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+# Characters that no advertisement or notice has.
+LONG_TEXT = 1000
 # A block is the template's if it is on this share of a host's pages, given enough pages.
 ENOUGH_PAGES, TEMPLATE_SHARE = 5, 0.8
 
@@ -140,8 +142,11 @@ class Outline(HTMLParser):
             while largest:
                 marked[largest] = False
                 largest = self.parents[largest]
+        in_article = self.inherited([element == article for element in range(len(self.tags))])
         for element, tag in enumerate(self.tags):
-            if marked[element] and (tag not in BESIDE or tag == "form") and 2 * chars[element] > chars[article]:
+            # Beside a short article, an advertisement may be most of the page.
+            most = 2 * chars[element] > (chars[article] if in_article[element] else max(chars[0], 2 * LONG_TEXT))
+            if marked[element] and most and (tag not in BESIDE or tag == "form"):
                 marked[element] = False
         apart = self.inherited([m or tag in HIDDEN for m, tag in zip(marked, self.tags)])
         inside = self.inherited([tag in ("main", "article") for tag in self.tags])
@@ -167,8 +172,10 @@ def main_text(html: str | None, template: list[int] | None) -> str:
     """A page's article without the blocks of its host's template."""
     texts = Outline(html or "").texts()
     repeated = set(template or ())
-    own = [text for tag, text in texts if token(tag, text) not in repeated] if repeated else []
-    return "\n\n".join(own or [text for _, text in texts])
+    every = [text for _, text in texts]
+    own = [text for tag, text in texts if token(tag, text) not in repeated] if repeated else every
+    # Pages that have most of their text in common are copies of one article.
+    return "\n\n".join(own if 2 * sum(map(len, own)) >= sum(map(len, every)) else every)
 
 
 def host_templates(pages: DataFrame, html: str) -> DataFrame:
