@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtrail.llm import byte_bpe, exact_dedup, html_extraction, language_id, license_scan, near_dedup, packing, quality_classifier, quality_rules
+from watchtrail.llm import (
+    byte_bpe, decontamination, exact_dedup, html_extraction, language_id, license_scan, near_dedup, packing, phrase_mining,
+    quality_classifier, quality_rules,
+)
 from watchtrail.llm.learning_rows import held_out
 from watchtrail.sources.tables import read_table
 
@@ -82,3 +85,19 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names, with the licence sentences they follow from."""
     found = read_table(spark, folder, "documents").select("doc_id", license_scan.licences_in(F.col("text")).alias("f"))
     return found.select("doc_id", "f.licences", "f.sentences")
+
+
+def best_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most keep company."""
+    return phrase_mining.collocations(read_table(spark, folder, "documents"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how many of their words these cover."""
+    found = decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
