@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_dir
-from watchtrail.plans import exports, history, jobs, panels, reviews, snapshots, spells
+from watchtrail.plans import cleanup, exports, history, jobs, networks, panels, reviews, snapshots, spells
 from watchtrail.streaming import refresh
 
 CASES = [
@@ -53,6 +53,9 @@ CASES = [
     (snapshots.program_changes, snapshots.PROGRAM_CHANGES_SQL),
     (reviews.short_files, reviews.SHORT_FILES_SQL),
     (reviews.snapshot_diff, reviews.SNAPSHOT_DIFF_SQL),
+    (spells.listing_survival, spells.LISTING_SURVIVAL_SQL),
+    (networks.entity_networks, networks.ENTITY_NETWORKS_SQL),
+    (cleanup.store_cleanup, cleanup.STORE_CLEANUP_SQL),
 ]
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from watchtrail.operators.history import apply_runs
 from watchtrail.operators.runs import calendar, run_at, run_number
 from watchtrail.operators.snapshot import build_snapshot as snapshot_of
+from watchtrail.operators.succession import successions
 from watchtrail.plans.history import listed_rows
 from watchtrail.plans.sql_snapshot import snapshot_sql
 from watchtrail.schemas import FEED_COLUMNS, PAIR, VERSION_COLUMNS
@@ -97,6 +98,13 @@ SELECT run_date, 'removed' AS change, * EXCLUDE (run_date) FROM (SELECT * FROM b
 """
 
 
+def version_succession(spark: SparkSession, folder: str) -> DataFrame:
+    """Which added snapshot row replaced which removed one at each run, and what changed."""
+    path = f"{work_folder(spark, 'changes')}/rows"  # read by several steps, and costly to find
+    snapshot_diff(spark, folder).write.parquet(path)
+    return successions(spark.read.parquet(path))
+
+
 def pair_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity-country pair run by run, from its first listing to the last run.
 

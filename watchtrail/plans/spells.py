@@ -21,6 +21,7 @@ from watchtrail.operators.snapshot import build_snapshot as snapshot_of
 from watchtrail.operators.snapshot import list_category, listed_countries
 from watchtrail.operators.spells import listing_spells as spells_of
 from watchtrail.operators.spells import presence
+from watchtrail.operators.survival import survival_curves
 from watchtrail.plans.sql_common import EXCLUDED_SQL, RECODE_SQL
 from watchtrail.plans.sql_snapshot import snapshot_sql
 from watchtrail.schemas import PAIR
@@ -115,7 +116,7 @@ FROM sp GROUP BY Country
 """
 
 
-def _panel_members(spark: SparkSession, folder: str, group: str):
+def panel_members(spark: SparkSession, folder: str, group: str):
     """Distinct members ``(Ent_num, group, _run)`` after country recoding and exclusions."""
     feeds = Feeds(spark, folder)
     runs = calendar(feeds.raw("main"))
@@ -128,7 +129,7 @@ def _panel_members(spark: SparkSession, folder: str, group: str):
 
 def observed_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Panel of entities actually listed per country at each landed run."""
-    members, runs = _panel_members(spark, folder, "Country")
+    members, runs = panel_members(spark, folder, "Country")
     return observed_of(members, runs, "Country")
 
 
@@ -164,7 +165,7 @@ OBSERVED_PANEL_SQL = _observed_sql(
 
 def observed_panel_by_list(spark: SparkSession, folder: str) -> DataFrame:
     """Observed panel per list category: members actually listed in each list at each run."""
-    members, runs = _panel_members(spark, folder, "Program_cat")
+    members, runs = panel_members(spark, folder, "Program_cat")
     return observed_of(members, runs, "Program_cat")
 
 
@@ -175,6 +176,22 @@ OBSERVED_PANEL_BY_LIST_SQL = _observed_sql(
 )
 
 
+def listing_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and number of runs, the estimated share of listings that last longer."""
+    members, runs = panel_members(spark, folder, "Country")
+    return survival_curves(spells_of(members, runs))
+
+
+LISTING_SURVIVAL_SQL = f"""
+WITH sp AS ({_spells_sql(_RECODED, f"NOT {EXCLUDED_SQL.format(c='Country')}")}),
+n AS (SELECT Country, n_runs AS runs, count(removal_date) AS ended, count(*) - count(removal_date) AS still_open FROM sp GROUP BY ALL),
+k AS (SELECT *, CAST(sum(ended + still_open) OVER (PARTITION BY Country ORDER BY runs DESC) AS BIGINT) AS at_risk FROM n)
+SELECT Country, runs, at_risk, ended, still_open,
+       list_product(list(1 - ended / at_risk) OVER (PARTITION BY Country ORDER BY runs)) AS survival
+FROM k
+"""
+
+
 def approx_observed_levels(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct listed entities per country and run (HyperLogLog++).
 

@@ -103,16 +103,22 @@ def write_history_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Import a history CSV by header name; ids may be written as ``12`` or ``12.0``.
+def _by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The schema's columns of a CSV with a header, as text and taken by name.
 
     The header line gives the column names (only the first line is read for
-    them); every field is read as text under those names, then each history
-    column is taken by name and cast.
+    them).  Further columns are left out; a missing one is an error.
     """
     names = spark.read.option("header", "true").csv(path).columns
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    text = _reader(spark, schema, header=True).option("enforceSchema", "false").csv(path)
+    missing = [name for name in schema.names if name not in names]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    text = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+    return _reader(spark, text, header=True).option("enforceSchema", "false").csv(path).select(*schema.names)
+
+
+def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Import a history CSV by header name; ids may be written as ``12`` or ``12.0``."""
     out = []
     for field in HISTORY_SCHEMA.fields:
         c = F.col(field.name)
@@ -121,7 +127,7 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
         elif isinstance(field.dataType, T.DateType):
             c = F.to_date(c, "yyyy-MM-dd")
         out.append(c.alias(field.name))
-    return text.select(*out)
+    return _by_header(spark, path, HISTORY_SCHEMA).select(*out)
 
 
 def write_panel_csv(df: DataFrame, path: str) -> None:
@@ -144,7 +150,8 @@ def write_panel_csv(df: DataFrame, path: str) -> None:
 
 
 def read_panel_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return _reader(spark, schema, header=True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    """Read a panel CSV by header name, in any order of columns; text that is no number or date fails."""
+    return _by_header(spark, path, schema).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class PanelExport:
