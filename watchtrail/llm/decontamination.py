@@ -111,7 +111,9 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", item: s
     starts = possible_starts(positional_index(docs, terms, key, text), terms)
     listed = starts.groupBy(F.col("doc").alias("listed")).agg(F.collect_list(F.struct("start", "phrase")).alias("starts"))
 
-    worded = docs.select(F.col(key).alias("doc"), words_of(F.col(text)).alias("words")).join(listed, F.expr("doc <=> listed"), "left")
+    # Texts are parted into words after the join, since words take more room in a shuffle.
+    looked_at = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(listed, F.expr("doc <=> listed"), "left")
+    worded = looked_at.select("doc", "starts", words_of(F.col("text")).alias("words"))
     length = "size(split(s.phrase, ' '))"
     met = F.expr(f"filter(starts, s -> array_join(slice(words, s.start + 1, {length}), ' ') = s.phrase)")
     found = worded.select("doc", F.size("words").cast("long").alias("n_words"), met.alias("met"))

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtrail.llm.byte_bpe import WORDS, read_vocabulary, tree_encoder, vocabulary
+from watchtrail.llm.byte_bpe import WORDS, Vocabulary, read_vocabulary, tree_encoder
 
 QUADRATIC_AT = 1024
 PIECE = pa.schema(
@@ -42,7 +42,7 @@ def compiled_tokenizer(content: str) -> tiktoken.Encoding:
     Ids of such a vocabulary are in the order of its merges, so they serve as
     ranks, and texts get the ids that any other reader of the file gives them.
     """
-    known = vocabulary(content)
+    known = Vocabulary(content)  # not kept, since only rare texts need it later
     ranks = {token: i for i, token in known.token_bytes.items() if i not in known.special.values()}
     return tiktoken.Encoding("corpus", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=known.special)
 

@@ -38,7 +38,7 @@ from watchtrail.llm.work_tables import saved
 LEAST = 30
 LONGEST = 4
 MARKS = 2**25  # bits, 4 MB
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 2_000_000
 PARTS = 64  # in which each language is ranked before its best phrases meet
 COUNTS = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.binary()), ("n", pa.int64())])
 # Every character that ends a piece becomes a word of its own, which no phrase may hold.

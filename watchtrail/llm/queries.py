@@ -16,6 +16,7 @@ from watchtrail.llm import (
     quality_classifier, quality_rules,
 )
 from watchtrail.llm.learning_rows import held_out
+from watchtrail.llm.work_tables import send_short_batches
 from watchtrail.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -89,6 +90,7 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words most keep company."""
+    send_short_batches(spark)
     return phrase_mining.collocations(read_table(spark, folder, "documents"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from watchtrail.session import work_folder
 
@@ -16,3 +16,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def send_short_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Let this session hand texts to Python a few thousand at a time.
+
+    Spark's default of 10,000 rows can be hundreds of MB where texts are long, once in
+    the JVM and once in each Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
