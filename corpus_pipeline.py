@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from watchtrail.llm import exact_dedup, near_dedup, packing, quality_classifier, quality_rules
 from watchtrail.llm.queries import vocabulary_path
-from watchtrail.llm.work_tables import saved
+from watchtrail.llm.work_tables import saved, send_short_batches
 from watchtrail.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -22,6 +22,7 @@ LEAST_QUALITY = 0.5
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, learned from the folder's labels, doesn't reject."""
+    send_short_batches(spark)  # for all stages, since they run in one session
     machine = quality_classifier.fitted(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return docs.filter(quality_classifier.scorer(docs, machine)(F.col("text")) >= LEAST_QUALITY).select(COLUMNS)
 
