@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_dir
-from watchtrail.plans import cleanup, exports, history, jobs, networks, panels, reviews, snapshots, spells
+from watchtrail.plans import cleanup, exports, history, jobs, networks, panels, remarks, reviews, snapshots, spells
 from watchtrail.streaming import refresh
 
 CASES = [
@@ -56,6 +56,7 @@ CASES = [
     (spells.listing_survival, spells.LISTING_SURVIVAL_SQL),
     (networks.entity_networks, networks.ENTITY_NETWORKS_SQL),
     (cleanup.store_cleanup, cleanup.STORE_CLEANUP_SQL),
+    (remarks.remark_facts, remarks.REMARK_FACTS_SQL),
 ]
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
