@@ -6,12 +6,13 @@ All texts here are made up for the tests.
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.conftest import data_dir
-from watchtrail.llm import byte_bpe, chat_formatting, exact_dedup, html_extraction, license_scan, near_dedup, packing, quality_rules
+from watchtrail.llm import byte_bpe, chat_formatting, exact_dedup, html_extraction, language_id, license_scan, near_dedup, packing, quality_rules
 from watchtrail.llm.queries import document_languages, document_quality, vocabulary_path
 
 ODD = [
@@ -255,3 +256,70 @@ def test_deeply_nested_elements_close_only_themselves(spark):
     page = f"<body><article><p>Before</p>{'<div>' * 3000}<nav>Menu</nav>deep{'</div>' * 3000}<p>After</p></article></body>"
     found = html_extraction.extracted(spark.createDataFrame([(1, "http://a.example/", page)], PAGES)).first()
     assert found.text == "Before\n\ndeep\n\nAfter"
+
+
+@pytest.mark.parametrize(
+    ("text", "licences"),
+    [
+        ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]),
+        ("SPDX-License-Identifier: GPL-2.0-or-later OR BSD-3-Clause", ["GPL-2.0-or-later", "BSD-3-Clause"]),
+        ("Licensed under the MIT license (see LICENSE).", ["MIT"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("Dual-licensed under MIT or GPLv2.", ["MIT", "GPL-2.0-only"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License (CC BY 4.0).", ["CC-BY-4.0"]),
+        (license_scan.SENTENCES["boost-grant"], ["BSL-1.0"]),
+        ("Released under the MIT Press agreement.", []),
+        ("Published under licence.", []),
+    ],
+)
+def test_notices_with_remarks_or_several_licences(text, licences):
+    assert license_scan.matched(license_scan.sentence_ids(text)) == licences
+
+
+def test_sorted_digests_fold_to_one_row_each_with_few_live():
+    rows = sorted((random.randrange(300).to_bytes(2, "big") * 16, key, 1) for key in range(2000))
+    columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), exact_dedup.GROUPS)]
+    whole = pa.RecordBatch.from_arrays(columns, schema=exact_dedup.GROUPS)
+    folded = list(exact_dedup.fold_copies((whole.slice(at, 7) for at in range(0, 2000, 7)), 10))
+    assert max(b.num_rows for b in folded) <= 20
+    found = [tuple(r.values()) for b in folded for r in b.to_pylist()]
+    keys = {}
+    for digest, key, _ in rows:
+        keys.setdefault(digest, []).append(key)
+    assert sorted(found) == sorted((digest, max(k), len(k)) for digest, k in keys.items())
+
+
+def test_each_rule_rejects_its_documents_and_clean_ones_stay(spark):
+    words = [f"{a}{b}" for a in ("stone", "river", "cloud", "meadow", "lantern", "harbour", "winter", "garden") for b in "abcdefgh"]
+    clean = " ".join(words)
+    texts = {
+        "clean": clean,
+        "odd word length": " ".join(w * 4 for w in words),
+        "many symbols": clean + " #" * 20,
+        "repeated lines": "\n".join([clean, "a line", "a line", "a line", "b"]),
+        "few words with letters": clean + " " + " ".join(str(n) for n in range(100, 200)),
+        "mostly capitals": clean.upper(),
+        "mostly exclamations": clean.replace(" ", "! "),
+        "base": " ".join(words[:49]),
+    }
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts.values())], SCHEMA)
+    kept = {list(texts)[r.doc_id]: (r.kept, r.base_failed) for r in quality_rules.judged(docs).collect()}
+    assert kept == {name: (name == "clean", name == "base") for name in texts}
+    counts = quality_rules.counted(docs).filter(~quality_rules.base_failed())
+    broken = {r.text: [n for n, rule in quality_rules.RULES.items() if r[n]] for r in counts.select("text", *[F.expr(rule).alias(n) for n, rule in quality_rules.RULES.items()]).collect()}
+    assert all(broken[text] == [name] for name, text in texts.items() if name in quality_rules.RULES)
+    assert [r.doc_id for r in quality_rules.kept_rows(docs).collect()] == [0]
+    assert quality_rules.judged(docs.limit(0)).count() == 0
+
+
+def test_rules_run_by_rejections_per_second_of_what_is_left():
+    seconds = {"cheap": 1.0, "dear": 10.0, "same": 1.5}
+    broken = [(frozenset({"cheap", "same"}), 50), (frozenset({"dear"}), 40), (frozenset({"same"}), 2), (frozenset(), 900)]
+    assert quality_rules.best_order(seconds, broken) == ["cheap", "dear", "same"]
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, t, "en" if i < 40 else None) for i, t in enumerate([f"word {n}" for n in "abcdefgh" * 5] + ["½ ² Ⅷ 7", "é"])], SCHEMA + ", lang string")
+    identify = language_id.identifier(docs, language_id.fitted(docs))
+    found = {r.doc_id: r.f.language for r in docs.filter("doc_id >= 40").select("doc_id", identify(F.col("text")).alias("f")).collect()}
+    assert found == {40: "und", 41: "en"}

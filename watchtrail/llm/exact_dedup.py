@@ -7,7 +7,8 @@ deleted and the new one inserted.
 
 Every task first folds its own rows this way, so that a text with millions of
 copies leaves each task as one row.  The partial results are then dealt out by
-digest and folded once more by the same code.
+digest and folded once more by the same code.  There they arrive in the order of their
+digests, so that the index passes on what no later row can change, and stays small.
 
 Defined results: a null text counts as empty.  Rows without a key never stay
 while a copy has one.  Repeated rows of one key are one document: all stay or
@@ -108,11 +109,12 @@ class CuckooIndex:
         return (entry for entry in self.stored if entry)
 
 
-def fold_copies(batches: Iterator[pa.RecordBatch], most_live: int | None = None) -> Iterator[pa.RecordBatch]:
+def fold_copies(batches: Iterator[pa.RecordBatch], most_live: int = LIVE_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Fold rows of digest, keep_id and group_size to one row for each digest.
 
-    With ``most_live``, what is live is passed on whenever it grows beyond that,
-    so a digest may give several rows, which a later fold brings together.
+    What is live is passed on whenever it grows beyond ``most_live``.  Rows that are
+    sorted by digest give one row for each.  Otherwise a digest may give several, which
+    a later fold brings together.
     """
     index = CuckooIndex()
 
@@ -130,9 +132,12 @@ def fold_copies(batches: Iterator[pa.RecordBatch], most_live: int | None = None)
                 key = max((k for k in (key, known[0]) if k is not None), default=None)
                 copies += known[1]
             index.insert(digest, (key, copies))
-        if most_live and index.size > most_live:
+        if index.size > most_live:
+            latest = index.get(digest)  # its next copy may be in the next batch
+            index.delete(digest)
             yield from live()
             index = CuckooIndex()
+            index.insert(digest, latest)
     yield from live()
 
 
@@ -147,9 +152,9 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     digests = saved(docs.select(F.col(key).cast("long").alias("id"), text_digest(F.col(text)).alias("digest")), "text-digests")
     schema = "digest binary, keep_id long, group_size long"
     partial = digests.select("digest", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")).mapInArrow(
-        lambda batches: fold_copies(batches, LIVE_AT_ONCE), schema
+        fold_copies, schema
     )
-    groups = partial.repartition("digest").mapInArrow(fold_copies, schema)
+    groups = partial.repartition("digest").sortWithinPartitions("digest").mapInArrow(fold_copies, schema)
     # Most texts have no copy; only the others take part in the join.
     copied = groups.filter("group_size > 1").withColumnRenamed("digest", "copied")
     found = digests.join(copied, F.col("digest") == F.col("copied"), "left")

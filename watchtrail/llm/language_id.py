@@ -8,12 +8,13 @@ texts is scored by two matrix products: with the landmarks, then the weights.
 
 The model learns from a bounded sample; every whole text gets a language.
 Defined results: a text without a letter, or null, is ``und`` with score 0; so is
-every text if there is nothing to learn from.
+every text if there is nothing to learn from.  Number signs such as ``½`` are no letters.
+Of languages with equal scores, the first in alphabetical order wins.  Repeated rows get
+the same language.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from watchtrail.llm.learning_rows import learning_sample
 
 GRAMS = 8192
-LETTER = re.compile(r"[^\W\d_]")
 BLOCK = 1 << 20
 ROWS_AT_ONCE = 256
 
@@ -100,7 +100,7 @@ def identifier(docs: DataFrame, classifier: KernelClassifier | None) -> Callable
             out = []
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 some = batch[start : start + ROWS_AT_ONCE].to_pylist()
-                known = [i for i, x in enumerate(some) if model and x and LETTER.search(x)]
+                known = [i for i, x in enumerate(some) if model and any(map(str.isalpha, x or ""))]
                 rows = [{"language": "und", "score": 0.0} for _ in some]
                 if known:
                     scores = model.scores(np.stack([presence(some[i]) for i in known]))

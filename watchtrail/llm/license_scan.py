@@ -7,13 +7,15 @@ identifiers and the licence it means.  The first rule that fits at a place
 counts, and its sentences are used up; a sentence that no rule uses is passed by.
 
 Names that vary within a sentence, such as the copyright holder's, are replaced
-first.  Short notices ("Licensed under CC BY 4.0.") are known by the licence's name.
+first.  Short notices ("Licensed under either of MIT or GPLv2 at your option.") and SPDX
+lines are known by the names of licences; each gives one identifier for each name.
 
 Sentences may be wrapped over lines and carry comment marks.  A line may also be
 a sentence of its own, without a full stop around it.
 
 Defined results: a text without a known sentence, an empty one and null have no
-licence and empty lists.  A licence that occurs again is listed once.
+licence and empty lists.  A licence that occurs again is listed once.  Repeated rows
+have the same licences.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ SENTENCES = {
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:""",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     "as-is": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.',
+    "boost-grant": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this
+        license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit
+        third-parties to whom the Software is furnished to do so, all subject to the following:""",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
@@ -62,6 +67,7 @@ RULES = [
     (("mit-grant", "mit-notice", "as-is"), "MIT"),
     (("mit-grant", "mit-notice"), "MIT"),
     (("mit-grant",), "MIT"),
+    (("boost-grant",), "BSL-1.0"),
     (("isc-grant",), "ISC"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-author"), "BSD-3-Clause"),
@@ -133,7 +139,7 @@ RULES += [((f"notice-{licence}",), licence) for licence in NAMES]
 # Every known sentence has one of these, so other sentences need no further look.
 SIGNS = re.compile(r"licen[sc]|permission|redistribut|warrant|public\s+domain|neighboring|under\s+(?:the\s+)?(?:MIT|CC|BSD|Apache|MPL|EPL|GNU|[AL]?GPL)", re.IGNORECASE)
 # No sentence ends before these words: "Example Inc. nor", "free software: you can".  The number of a clause starts one.
-SENTENCE_END = re.compile(r"(?<=[.:!?])\s+(?!\W*(?:nor|and|or|has|have|you)\b)(?=\D|\d+[.)]\s)")
+SENTENCE_END = re.compile(r"(?<=[.:!?])(?<!License-Identifier:)\s+(?!\W*(?:nor|and|or|has|have|you)\b)(?=\D|\d+[.)]\s)")
 WORDS = re.compile(r"[^\W_]+(?:\.\d+)*")
 # Parts that vary, with the words that stand for them in the sentences above.
 VARYING = [
@@ -143,7 +149,7 @@ VARYING = [
     (re.compile(r"^to the extent possible under law .{1,200}? (?:has|have) dedicated"), "to the extent possible under law the author has dedicated"),
 ]
 NOTICE = re.compile(
-    r"^(?:.{1,100}? (?:is|are) )?(?:(?:dual )?licen[sc]ed|released|distributed|published|(?:made )?available) under (?:the )?(?:terms of (?:the )?)?(?:an? )?(.+)$"
+    r"^spdx license identifier (.+)$|^(?:.{1,100}? (?:is|are) )?(?:(?:dual )?licen[sc]ed|released|distributed|published|(?:made )?available) under (?:the )?(?:terms of (?:the )?)?(?:an? )?(.+)$"
 )
 
 
@@ -153,20 +159,33 @@ def normalised(text: str) -> str:
 
 
 KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
-NAMED = {normalised(name): f"notice-{licence}" for licence, names in NAMES.items() for name in names}
+NAMED = {normalised(name): f"notice-{licence}" for licence, names in NAMES.items() for name in (licence, *names)}
+NEXT_NAME = re.compile(rf"(?:(?:licen[sc]es?|and|or|either|both|of|the|an?) )*({'|'.join(map(re.escape, sorted(NAMED, key=len, reverse=True)))})(?: |$)")
+# What may follow the last name of a notice.
+AFTER_NAMES = re.compile(r"(?:licen[sc]es? ?)?(?:at your option ?)?(?:(?:see|please|as|in|which|for|unless|with)\b.*)?")
 # Holders' names may make a sentence longer.
 LONGEST = max(len(text.split()) for text in KNOWN) + 30
 
 
-def identified(sentence: str) -> str | None:
-    """The identifier of a normalised sentence, if it is known."""
+def named(notice: str) -> list[str]:
+    """Identifiers of the licences that a notice lists, if it names nothing else."""
+    found, at = [], 0
+    while name := NEXT_NAME.match(notice, at):
+        found.append(NAMED[name[1]])
+        at = name.end()
+    return list(dict.fromkeys(found)) if AFTER_NAMES.fullmatch(notice, at) else []
+
+
+def identified(sentence: str) -> list[str]:
+    """The identifier of a normalised sentence, if it is known, or those of the licences it names."""
     if sentence in KNOWN:
-        return KNOWN[sentence]
+        return [KNOWN[sentence]]
     for pattern, usual in VARYING:
         if pattern.match(sentence):
-            return KNOWN.get(pattern.sub(usual, sentence))
+            known = KNOWN.get(pattern.sub(usual, sentence))
+            return [known] if known else []
     notice = NOTICE.match(sentence)
-    return NAMED.get(notice[1]) if notice else None
+    return named(notice[1] or notice[2]) if notice else []
 
 
 def sentence_ids(text: str | None) -> list[str]:
@@ -185,7 +204,7 @@ def sentence_ids(text: str | None) -> list[str]:
                 run = f"{run} {lines[end]}".lstrip()
                 known = identified(run)
                 if known:
-                    found.append(known)
+                    found += known
                     at = end
                     break
                 if run.count(" ") >= LONGEST:

@@ -1,8 +1,8 @@
 """Quality rules as a cascade that stops at the first rule a document breaks.
 
 Counts and rules are Spark expressions.  A rule costs time and rejects some
-documents; both are measured on a bounded sample, and the rules then run in the
-order of what they reject per second.  The order changes the time a run takes,
+documents; both are measured on a sample of bounded size, and the rules then run in the
+order of what they reject per second of what the earlier ones leave.  The order changes the time a run takes,
 never its result: a document stays only if it breaks no rule.
 
 Defined results: a null text counts as one without words and, having fewer than
@@ -21,6 +21,8 @@ from watchtrail.llm.work_tables import saved
 
 SPACE = " \t\n\x0b\x0c\r"
 SAMPLE_ROWS = 1000
+# How often each rule runs over the sample to be timed, and the shortest time told apart from none.
+TIMES, LEAST_SECONDS = 20, 0.005
 
 # Documents that a rule's condition holds for are rejected.
 RULES = {
@@ -70,16 +72,46 @@ def base_failed() -> Column:
     return F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
 
 
-def cascade_order(counts: DataFrame, rules: dict[str, str] = RULES, rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of the rules by documents rejected per second, measured on some rows."""
-    sample = saved(counts.limit(rows), "rule-sample").coalesce(1)
-    sample.agg(F.sum(F.length("text"))).collect()
-    worth = {}
-    for name, rule in rules.items():
+def rule_seconds(sample: DataFrame, rules: dict[str, str]) -> dict[str, float]:
+    """Seconds that one task needs for each rule on all rows of a sample, many times over.
+
+    What reading the rows takes without any rule is left out.
+    """
+    again = sample.coalesce(1).withColumn("time", F.explode(F.sequence(F.lit(1), F.lit(TIMES))))
+
+    def seconds(rule: str) -> float:
         began = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.expr(rule))).collect()[0][0]
-        worth[name] = rejected / (time.perf_counter() - began)
-    return sorted(rules, key=lambda name: (-worth[name], name))
+        again.agg(F.count_if(F.expr(rule)), F.sum(F.length("text"))).collect()
+        return time.perf_counter() - began
+
+    seconds("n_words < 0")  # the first run also compiles and fills caches
+    idle = seconds("n_words < 0")
+    return {name: max(seconds(rule) - idle, LEAST_SECONDS) for name, rule in rules.items()}
+
+
+def best_order(seconds: dict[str, float], broken: list[tuple[frozenset[str], int]]) -> list[str]:
+    """Rules in the order of rejections per second among the documents that earlier ones leave.
+
+    ``broken`` counts the documents for each set of rules that they break.
+    """
+    order: list[str] = []
+    while len(order) < len(seconds):
+        left = [(rules, count) for rules, count in broken if not rules & set(order)]
+        worth = {name: sum(count for rules, count in left if name in rules) / cost for name, cost in seconds.items() if name not in order}
+        order.append(min(worth, key=lambda name: (-worth[name], seconds[name], name)))
+    return order
+
+
+def cascade_order(docs: DataFrame, text: str = "text", rules: dict[str, str] = RULES, rows: int = SAMPLE_ROWS) -> list[str]:
+    """Names of the rules in the order to run them in, measured on about ``rows`` documents.
+
+    The documents are drawn before anything is counted.  Those that the base rule
+    rejects are no case for the other rules and aren't measured.
+    """
+    drawn = docs.select(text).sample(min(1.0, rows / max(1, docs.count())), seed=1)
+    sample = saved(counted(drawn, text).drop("row").filter(~base_failed()), "rule-sample")
+    broken = sample.groupBy(*[F.expr(rule).alias(name) for name, rule in rules.items()]).count().collect()
+    return best_order(rule_seconds(sample, rules), [(frozenset(name for name in rules if r[name]), r["count"]) for r in broken])
 
 
 def verdict(order: list[str], rules: dict[str, str] = RULES) -> Column:
@@ -92,10 +124,11 @@ def verdict(order: list[str], rules: dict[str, str] = RULES) -> Column:
 
 def judged(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: key, its counts, ``base_failed`` and ``kept``."""
+    order = cascade_order(docs, text)
     counts = counted(docs.select(key, text), text)
     return counts.select(
         F.col("row")[key].alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed().alias("base_failed"), verdict(cascade_order(counts)).alias("kept"),
+        base_failed().alias("base_failed"), verdict(order).alias("kept"),
     )
 
 
@@ -105,4 +138,4 @@ def kept_rows(docs: DataFrame, text: str = "text") -> DataFrame:
     # A filter is never moved below row numbers.  Otherwise Spark would copy the whole
     # computation of the counts into it, once for each time that a rule names them.
     numbered = counts.withColumn("place", F.monotonically_increasing_id())
-    return numbered.filter(verdict(cascade_order(counts)) & (F.col("place") >= 0)).select("row.*")
+    return numbered.filter(verdict(cascade_order(docs, text)) & (F.col("place") >= 0)).select("row.*")
