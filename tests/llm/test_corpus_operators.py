@@ -247,6 +247,19 @@ def test_blocks_that_a_host_repeats_are_left_out(spark):
     assert found == {i: f"Text of page {i}" for i in range(9)} | {9: "Other markup", 10: "Welcome to us\n\nText of page 0"}
 
 
+def test_classes_tell_a_menu_from_a_common_heading(spark):
+    """Some pages lack the menu, others the heading; only the menu's blocks come and go together."""
+    def page(i):
+        menu = "<ul class='top'><li>Home</li><li>News</li><li>Shop</li></ul>" if i != 3 else ""
+        heading = "<h2>References</h2>" if i != 5 else ""
+        return f"<body>{menu}<div class='t{i}'><p>Text of page {i} that is long enough to be its own</p>{heading}<p>Book {i}</p></div></body>"
+
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", page(i)) for i in range(10)], PAGES)
+    found = {r.page_id: r.text.split("\n\n") for r in html_extraction.extracted(pages).collect()}
+    assert found == {i: [f"Text of page {i} that is long enough to be its own", *["References"] * (i != 5), f"Book {i}"] for i in range(10)}
+    assert html_extraction.extracted(pages.limit(0)).count() == 0
+
+
 def test_copies_of_an_article_on_one_host_stay_whole():
     shared = html_extraction.token("p", "Shared by all copies")
     assert html_extraction.main_text("<p>Shared by all copies</p><p>Own</p>", [shared]) == "Shared by all copies\n\nOwn"

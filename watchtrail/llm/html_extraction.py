@@ -5,9 +5,15 @@ in them; otherwise the whole page does.  All text there is kept but for two kind
 
 1.  Elements that their tag, class, id or role marks as menus, notices, comments and
     the like.  One that holds the article, or most of its text, is never left out.
-2.  Blocks of text that the template repeats: those in the same kind of element on
-    nearly all of a host's pages.  Pages of equal text count once, and a host with
-    few pages has no template.
+2.  Blocks of text that belong to the host's template.
+
+The template is deduced from equivalence classes.  Tokens are elements, known by tag and
+class, and blocks of text.  A token's occurrence vector tells how often each page of the
+host has it.  Tokens with equal vectors form a class.  Classes of several tokens that stand on
+nearly all pages are the template, and the slots between them hold the article.  So a menu
+is found even if some pages lack it, while a heading such as "References", which
+articles have or lack one by one, shares its vector with nothing and stays.  Pages of equal
+text count once, and a host with few pages has no template.
 
 Defined results: a null page has an empty text.  A page that is mostly repeated
 blocks keeps them.  Character references are decoded, white space within a block
@@ -50,8 +56,10 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Characters that no advertisement or notice has.
 LONG_TEXT = 1000
-# A block is the template's if it is on this share of a host's pages, given enough pages.
+# A class is the template's if it is on this share of a host's pages, given enough pages.
 ENOUGH_PAGES, TEMPLATE_SHARE = 5, 0.8
+# Fewer tokens may have equal vectors by chance.
+LEAST_IN_CLASS = 3
 
 
 class Outline(HTMLParser):
@@ -62,6 +70,7 @@ class Outline(HTMLParser):
         self.tags, self.parents, self.marked = [""], [0], [False]
         self.path = [0]
         self.open: Counter[str] = Counter()
+        self.kinds: Counter[tuple[str, str]] = Counter()
         self.blocks: list[list[tuple[int, str]]] = []
         self.fresh = True
         self.feed(html)
@@ -83,6 +92,7 @@ class Outline(HTMLParser):
                 self._leave(len(self.path) - 1)
             elif tag in CLOSED_BY_SAME:
                 self._close(tag)
+        self.kinds[tag, dict(attrs).get("class") or ""] += 1
         self.tags.append(tag)
         self.parents.append(self.path[-1])
         self.marked.append(marked)
@@ -178,20 +188,39 @@ def main_text(html: str | None, template: list[int] | None) -> str:
     return "\n\n".join(own if 2 * sum(map(len, own)) >= sum(map(len, every)) else every)
 
 
+def occurrences(html: str | None) -> list[dict[str, object]]:
+    """How often a page has each of its tokens, and which of them are blocks of text."""
+    outline = Outline(html or "")
+    texts = Counter(token(*block) for block in outline.texts())
+    elements = Counter({token(f"<{tag}>", name): times for (tag, name), times in outline.kinds.items()})
+    return [{"token": t, "times": n, "is_text": kind} for kind, found in ((True, texts), (False, elements)) for t, n in sorted(found.items())]
+
+
 def host_templates(pages: DataFrame, html: str) -> DataFrame:
-    """One row per host that has a template: the hashes of the blocks it repeats."""
+    """One row per host that has a template: the hashes of its blocks of text."""
+    kind = pa.list_(pa.struct([("token", pa.int64()), ("times", pa.int32()), ("is_text", pa.bool_())]))
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<struct<token bigint, times int, is_text boolean>>")
     def page_tokens(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pa.array([sorted({token(*block) for block in Outline(x.as_py() or "").texts()}) for x in batch], pa.list_(pa.int64()))
+            yield pa.array([occurrences(x.as_py()) for x in batch], kind)
 
     found = pages.select("host", page_tokens(F.col(html)).alias("tokens"))
-    distinct = saved(found.groupBy("host", F.xxhash64("tokens").alias("content")).agg(F.first("tokens").alias("tokens")), "page_blocks")
-    hosts = distinct.groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= ENOUGH_PAGES)
-    each = distinct.select("host", F.explode("tokens").alias("token")).groupBy("host", "token").agg(F.count("*").alias("times")).filter("times > 1")
-    repeated = each.join(hosts, "host").filter(F.col("times") >= TEMPLATE_SHARE * F.col("pages"))
-    return repeated.groupBy("host").agg(F.collect_list("token").alias("template"))
+    content = F.xxhash64(F.transform(F.filter("tokens", lambda t: t["is_text"]), lambda t: t["token"]))
+    distinct = saved(found.groupBy("host", content.alias("content")).agg(F.first("tokens").alias("tokens")), "page_tokens")
+    hosts = distinct.groupBy("host").agg(F.count("*").alias("host_pages")).filter(F.col("host_pages") >= ENOUGH_PAGES)
+    # Two tokens have the same vector if the same pages have them as often.  The vector of a
+    # large host is long, so its entries are hashed with their pages and combined.
+    vectors = (
+        distinct.select("host", "content", F.inline("tokens"))
+        .groupBy("host", "token", "is_text")
+        .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("content", "times")).alias("vector"))
+        .filter("pages > 1")
+    )
+    frequent = vectors.join(hosts, "host").filter(F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages"))
+    classes = frequent.groupBy("host", "pages", "vector").agg(F.count("*").alias("size"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
+    template = classes.filter((F.col("size") >= LEAST_IN_CLASS) & (F.size("texts") > 0))
+    return template.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template"))
 
 
 def extracted(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
