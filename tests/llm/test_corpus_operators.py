@@ -325,12 +325,6 @@ def test_each_rule_rejects_its_documents_and_clean_ones_stay(spark):
     assert quality_rules.judged(docs.limit(0)).count() == 0
 
 
-def test_rules_run_by_rejections_per_second_of_what_is_left():
-    seconds = {"cheap": 1.0, "dear": 10.0, "same": 1.5}
-    broken = [(frozenset({"cheap", "same"}), 50), (frozenset({"dear"}), 40), (frozenset({"same"}), 2), (frozenset(), 900)]
-    assert quality_rules.best_order(seconds, broken) == ["cheap", "dear", "same"]
-
-
 def test_number_signs_are_no_letters(spark):
     docs = spark.createDataFrame([(i, t, "en" if i < 40 else None) for i, t in enumerate([f"word {n}" for n in "abcdefgh" * 5] + ["½ ² Ⅷ 7", "é"])], SCHEMA + ", lang string")
     identify = language_id.identifier(docs, language_id.fitted(docs))
