@@ -325,6 +325,18 @@ def test_each_rule_rejects_its_documents_and_clean_ones_stay(spark):
     assert quality_rules.judged(docs.limit(0)).count() == 0
 
 
+def test_rules_run_by_what_they_reject_of_the_rest():
+    broken = [(frozenset("ab"), 60), (frozenset("b"), 5), (frozenset("c"), 20), (frozenset(), 100)]
+    # b rejects most, but a costs far less and leaves it little.
+    assert quality_rules.cheapest_first(broken, {"a": 1, "b": 10, "c": 2, "d": 1}) == ["a", "c", "b", "d"]
+
+
+def test_the_sample_of_rules_is_bounded_however_many_tasks_read(spark):
+    docs = spark.range(20000, numPartitions=200).selectExpr("id as doc_id", "'a few words' as text")
+    assert 300 < quality_rules.sampled(docs).count() < 700
+    assert quality_rules.sampled(docs.limit(3)).count() == 3
+
+
 def test_number_signs_are_no_letters(spark):
     docs = spark.createDataFrame([(i, t, "en" if i < 40 else None) for i, t in enumerate([f"word {n}" for n in "abcdefgh" * 5] + ["½ ² Ⅷ 7", "é"])], SCHEMA + ", lang string")
     identify = language_id.identifier(docs, language_id.fitted(docs))
