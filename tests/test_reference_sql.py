@@ -71,3 +71,15 @@ ODD = [c for c in CASES if c[0] is not panels.country_series]
 def test_matches_sql_odd(spark, fn, sql):
     folder = data_dir("odd")
     assert_same(fn(spark, folder), folder, sql)
+
+
+def test_snapshot_diff_across_blocks_of_runs(spark, small, monkeypatch):
+    monkeypatch.setattr(reviews, "RUNS_IN_MASK", 5)
+    assert_same(reviews.snapshot_diff(spark, small), small, reviews.SNAPSHOT_DIFF_SQL)
+
+
+def test_run_reviews_read_feeds_once_and_hash(spark, small):
+    plan = reviews.snapshot_diff(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan.split("Subquery")[0]
+    plan = snapshots.run_changes(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha2") == 4

@@ -62,28 +62,28 @@ FROM f LEFT JOIN m USING (folder, file_name) LEFT JOIN c USING (run_date, file_n
 """
 
 
+# Runs whose bits fit in one long beside that of the run before them.
+RUNS_IN_MASK = 62
+
+
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot rows that each run added or removed since the run before it.
 
-    One aggregation gathers the runs that hold a row, at most one entry per run.
-    A row is added where the run before is missing and removed where the run
-    after is missing.
+    Runs are taken in blocks.  One aggregation sets a bit for each run of a block that
+    holds a row, and bit 0 for the last run before the block.  A row is added where its
+    bit is set and the one before isn't, and removed where it is the other way round.
     """
     feeds = Feeds(spark, folder)
     runs = calendar(feeds.raw("main"))
-    held = snapshot_of(feeds).groupBy(*VERSION_COLUMNS).agg(
-        F.collect_set(run_number(F.col("Rep_date"), runs).cast("int")).alias("_runs")
-    )
-    held = held.withColumn("_count", F.size(runs))
-    added = F.filter("_runs", lambda n: (n > 1) & ~F.array_contains("_runs", n - 1))
-    last = F.filter("_runs", lambda n: (n > 0) & (n < F.col("_count")) & ~F.array_contains("_runs", n + 1))
-    changes = F.concat(
-        F.transform(added, lambda n: F.struct(n.alias("run"), F.lit("added").alias("change"))),
-        F.transform(last, lambda n: F.struct((n + 1).alias("run"), F.lit("removed").alias("change"))),
-    )
-    return held.select(*VERSION_COLUMNS, F.inline(changes)).select(
-        run_at(runs, F.col("run")).alias("run_date"), "change", *VERSION_COLUMNS
-    )
+    held = snapshot_of(feeds).withColumn("_run", run_number(F.col("Rep_date"), runs).cast("int")).filter("_run > 0")
+    own = f"struct((_run - 1) div {RUNS_IN_MASK} as block, (_run - 1) % {RUNS_IN_MASK} + 1 as bit)"
+    places = F.expr(f"if(_run % {RUNS_IN_MASK} = 0, array({own}, struct(_run div {RUNS_IN_MASK} as block, 0 as bit)), array({own}))")
+    masks = held.select(*VERSION_COLUMNS, F.inline(places)).groupBy(*VERSION_COLUMNS, "block").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask"))
+    changes = F.expr(f"""
+        transform(filter(sequence(1, {RUNS_IN_MASK}), bit -> getbit(mask, bit) != getbit(mask, bit - 1)),
+                  bit -> struct(cast(block * {RUNS_IN_MASK} + bit as int) as run, if(getbit(mask, bit) = 1, 'added', 'removed') as change))""")
+    changed = masks.select(*VERSION_COLUMNS, F.inline(changes)).filter((F.col("run") > 1) & (F.col("run") <= F.size(runs)))
+    return changed.select(run_at(runs, F.col("run")).alias("run_date"), "change", *VERSION_COLUMNS)
 
 
 SNAPSHOT_DIFF_SQL = f"""

@@ -485,9 +485,11 @@ def run_changes(spark: SparkSession, folder: str) -> DataFrame:
     # result is restricted to entities listed in both runs.
     both = marked.filter(F.col("_prev") == run - 1).select(*key, "_run")
     digests = _content_digests(feeds, runs)
-    tagged = digests.select(*key, "_run", "_d", F.lit(1).alias("_in_cur"), F.lit(0).alias("_in_prev")).unionByName(
-        digests.select(*key, (run + 1).alias("_run"), "_d", F.lit(0).alias("_in_cur"), F.lit(1).alias("_in_prev"))
+    sides = F.array(
+        F.struct(run.alias("_run"), F.lit(1).alias("_in_cur"), F.lit(0).alias("_in_prev")),
+        F.struct((run + 1).alias("_run"), F.lit(0).alias("_in_cur"), F.lit(1).alias("_in_prev")),
     )
+    tagged = digests.select(*key, "_d", F.inline(sides))
     sizes = (
         tagged.groupBy(*key, "_run", "_d")
         .agg(F.max("_in_cur").alias("_c1"), F.max("_in_prev").alias("_p1"))
