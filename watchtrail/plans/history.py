@@ -94,7 +94,8 @@ def landed_runs(feeds: Feeds):
 def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
     """The version history of all landed runs, built in one pass from nothing."""
     feeds = Feeds(spark, folder)
-    return apply_runs(None, snapshot_of(feeds), landed_runs(feeds), listed_rows(feeds))
+    runs = landed_runs(feeds)
+    return apply_runs(None, snapshot_of(feeds, first_of=runs), runs, listed_rows(feeds))
 
 
 def catch_up(store: HistoryStore, feeds: Feeds) -> DataFrame:
