@@ -120,8 +120,8 @@ def catch_up(store: HistoryStore, feeds: Feeds) -> DataFrame:
         return store.read()
     since = [run for run in applied if base is not None and run > base["last_run"]]
     runs = sorted({*pending, *since})
-    some = feeds.only(runs)
-    merged = apply_runs(store.read(base), snapshot_of(some), F.array(*[F.lit(r) for r in runs]), listed_rows(some))
+    some, dates = feeds.only(runs), F.array(*[F.lit(r) for r in runs])
+    merged = apply_runs(store.read(base), snapshot_of(some, first_of=dates), dates, listed_rows(some))
     store.write(merged, pending)
     return store.read()
 
