@@ -211,7 +211,7 @@ def backfill_and_spells(spark: SparkSession, folder: str):
     feeds = Feeds(spark, folder)
     runs = calendar(feeds.raw("main"))
     listed = listed_countries(feeds)
-    code = apply_runs(None, snapshot_of(feeds), runs, listed.withColumnRenamed("run_date", "Rep_date"))
+    code = apply_runs(None, snapshot_of(feeds, first_of=runs), runs, listed.withColumnRenamed("run_date", "Rep_date"))
     present = presence(listed, runs, "Country", "run_date")
     return code, spells_of(present, runs), runs
 
