@@ -244,7 +244,7 @@ def levels_gap(spark: SparkSession, folder: str) -> DataFrame:
     # The panel reads its history for records, grid and calendar, so the merge
     # is written once, without the columns that no panel needs.
     table = f"{work_folder(spark, 'levels')}/history"
-    history = apply_runs(None, snapshot_of(feeds), runs, listed)
+    history = apply_runs(None, snapshot_of(feeds, first_of=runs), runs, listed)
     history.select(*PAIR, "Rep_date", "add_date", "removal_date").distinct().write.parquet(table)
     code = panel_of(spark.read.parquet(table), sort=False).select("Country", "Date", F.col("levels").alias("code_levels"))
     observed = observed_panel(spark, folder).select("Country", "Date", F.col("levels").alias("observed_levels"))
