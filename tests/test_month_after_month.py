@@ -12,6 +12,7 @@ from watchtrail.plans.history import apply_run, backfill_history, catch_up_histo
 from watchtrail.plans.jobs import RunRefused, monthly_refresh, publish_vintages
 from watchtrail.plans.reviews import pair_timeline
 from watchtrail.plans.spells import listing_spells
+from watchtrail.schemas import FEED_TABLES
 from watchtrail.sources.history_store import HistoryStore, StaleHistory
 from watchtrail.sources.tables import Feeds
 
@@ -25,7 +26,7 @@ def texts(df):
 def until(spark, folder, last, target):
     """The folder's tables with the runs up to ``last`` only."""
     for name in os.listdir(folder):
-        if name.startswith("list_"):
+        if name.removesuffix(".parquet") in FEED_TABLES.values():
             spark.read.parquet(f"{folder}/{name}").filter(F.col("run_date") <= last).write.parquet(f"{target}/{name}")
         else:
             os.symlink(f"{folder}/{name}", f"{target}/{name}")

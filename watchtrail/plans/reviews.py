@@ -115,7 +115,7 @@ def pair_timeline(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
     runs = calendar(feeds.raw("main"))
     listed = listed_rows(feeds)
-    history = apply_runs(None, snapshot_of(feeds), runs, listed, with_run_numbers=True)
+    history = apply_runs(None, snapshot_of(feeds, first_of=runs), runs, listed, with_run_numbers=True)
     seen = listed.select(*PAIR, run_number(F.col("Rep_date"), runs).cast("int").alias("_seen")).filter("_seen > 0")
     versions = history.select(*PAIR, F.struct("_run", "_closed_at", "removal_date").alias("_version"))
     pairs = (
