@@ -25,7 +25,7 @@ def run_changes_of_panel(history: DataFrame, feeds: Feeds, run_dates) -> DataFra
     run_dates = sorted(as_date(d) for d in run_dates)
     runs, n_runs = F.array(*[F.lit(d) for d in run_dates]).cast("array<date>"), len(run_dates)
     feeds = feeds.only(run_dates)
-    applied = apply_runs(history, snapshot_of(feeds), runs, listed_rows(feeds), with_run_numbers=True)
+    applied = apply_runs(history, snapshot_of(feeds, first_of=runs), runs, listed_rows(feeds), with_run_numbers=True)
     # The merge is written once, without the columns that no panel needs.
     path = f"{work_folder(feeds.spark, 'panel-changes')}/versions"
     applied.select("Ent_num", "Country", "Rep_date", "add_date", "removal_date", "_run", "_closed_at").distinct().write.parquet(path)
