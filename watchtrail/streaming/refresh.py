@@ -169,7 +169,7 @@ class DeliveryApplier:
         calendar = F.array(*[F.lit(r) for r in runs])
         feeds = self.feeds.only(runs)
         listed = listed_countries(feeds).withColumnRenamed("run_date", "Rep_date")
-        merged = apply_runs(self.store.read(), snapshot_of(feeds), calendar, listed, with_run_numbers=True)
+        merged = apply_runs(self.store.read(), snapshot_of(feeds, first_of=calendar), calendar, listed, with_run_numbers=True)
         table = f"{self.work}/merged/{uuid.uuid4().hex[:12]}"
         merged.write.parquet(table)
         merged = self.spark.read.parquet(table)
