@@ -29,8 +29,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtrail.functions.dates import next_month_end, removal_on_absence
+from watchtrail.operators.differences import row_digest
 from watchtrail.operators.runs import run_at, run_number
 from watchtrail.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, PAIR, VERSION_COLUMNS
+from watchtrail.session import work_folder
 from watchtrail.sources.literal_rows import literal_rows
 
 
@@ -83,21 +85,24 @@ def pick_order(first: Column, rep_date: Column, removal_date: Column) -> Column:
     return (first.cast("long") * _DAY_BITS + rep) * _DAY_BITS + rem
 
 
+def _picked_dates(pick: Column) -> tuple[Column, Column]:
+    """Rep_date and removal date of a ``pick_order``, by integer shifts and masks (exact for all 63 bits)."""
+    mask = F.lit(_DAY_BITS - 1)
+    return _code_day(F.shiftright(pick, _DAY_SHIFT).bitwiseAND(mask), 0), _code_day(pick.bitwiseAND(mask), _DAY_BITS - 1)
+
+
 def pick_versions(df: DataFrame, first: str, extra=()) -> DataFrame:
     """One row per version with ``first`` (source or run), Rep_date and removal
     date of its preferred row: lowest ``first``, then earliest Rep_date, then
     earliest removal date with nulls last.  ``extra`` adds aggregates."""
     code = F.min(pick_order(F.col(first), F.col("Rep_date"), F.col("removal_date"))).alias("_pick")
     picked = df.groupBy(*VERSION_COLUMNS).agg(code, *extra)
-    # Decode with integer shifts and masks (exact for all 63 bits).
-    mask = _DAY_BITS - 1
-    rep = F.shiftright(F.col("_pick"), _DAY_SHIFT).bitwiseAND(F.lit(mask))
-    rem = F.col("_pick").bitwiseAND(F.lit(mask))
+    rep, removal = _picked_dates(F.col("_pick"))
     return picked.select(
         *VERSION_COLUMNS,
         F.shiftright(F.col("_pick"), 2 * _DAY_SHIFT).cast("int").alias(first),
-        _code_day(rep, 0).alias("Rep_date"),
-        _code_day(rem, _DAY_BITS - 1).alias("removal_date"),
+        rep.alias("Rep_date"),
+        removal.alias("removal_date"),
         *[e for e in picked.columns if e not in VERSION_COLUMNS and e != "_pick"],
     )
 
@@ -107,9 +112,15 @@ def keyed(df: DataFrame) -> DataFrame:
     return df.filter(F.col("Ent_num").isNotNull() & F.col("Country").isNotNull())
 
 
-def update_history(history: DataFrame, snapshot: DataFrame, run_date) -> DataFrame:
-    """Merge one run's snapshot into a history, as the monthly process does."""
+def update_history(history: DataFrame, snapshot: DataFrame, run_date, listed: DataFrame | None = None) -> DataFrame:
+    """Merge one run's snapshot into a history, as the monthly process does.
+
+    With ``listed``, the run's ``(Ent_num, Country)`` rows, the snapshot may leave
+    out versions that the history has.
+    """
     r = _date(run_date)
+    if listed is not None:
+        return _merge_changes(history, snapshot, r, listed)
     old = history.select(*HISTORY_COLUMNS).withColumn("_src", F.lit(0))
     new = stamp_run(snapshot, r).withColumn("_src", F.lit(1))
     union = keyed(old.unionByName(new))
@@ -139,6 +150,41 @@ def update_history(history: DataFrame, snapshot: DataFrame, run_date) -> DataFra
     )
 
 
+def _merge_changes(history: DataFrame, snapshot: DataFrame, r: Column, listed: DataFrame) -> DataFrame:
+    """``update_history`` for a run that changes little of a large history.
+
+    Only digests of versions are shuffled to find which ones the run adds or
+    changes.  These are written first, so that the planner knows how few they are
+    and needn't shuffle the stored rows to look them up.
+    """
+    digest = row_digest(VERSION_COLUMNS).alias("_digest")
+    old = keyed(history).select(*HISTORY_COLUMNS, digest)
+    new = keyed(stamp_run(snapshot, r)).select(*HISTORY_COLUMNS, digest)
+    dates = [*PAIR, "_digest", "Rep_date", "removal_date", "add_date"]
+    both = old.select(*dates, F.lit(0).alias("_src")).unionByName(new.select(*dates, F.lit(1).alias("_src")))
+    versions = both.groupBy(*PAIR, "_digest").agg(
+        F.min(pick_order(F.col("_src"), F.col("Rep_date"), F.col("removal_date"))).alias("_pick"),
+        F.count(F.when(F.col("_src") == 0, 1)).alias("_stored"),
+        F.min(F.when(F.col("_src") == 0, F.col("add_date"))).alias("_add"),
+    )
+    seen = both.select(*PAIR, "Rep_date", F.when(F.col("_src") == 0, F.col("add_date")).alias("_add"))
+    present = keyed(listed).select(*PAIR, r.alias("Rep_date"), F.lit(None).cast("date").alias("_add"))
+    pairs = seen.unionByName(present).groupBy(*PAIR).agg(F.max("Rep_date").alias("_last"), F.min("_add").alias("_orig"))
+    rep, removal = _picked_dates(F.col("_pick"))
+    closed, added = removal_on_absence(F.col("_last"), removal, r), F.coalesce("_orig", r)
+    same = (F.col("_stored") == 1) & closed.eqNullSafe(removal) & added.eqNullSafe(F.col("_add"))
+    path = f"{work_folder(history.sparkSession, 'merge')}/changes"
+    versions.join(pairs, PAIR).filter(~same).select(
+        "_digest", (F.col("_stored") > 0).alias("_old"), rep.alias("Rep_date"), closed.alias("removal_date"), added.alias("add_date")
+    ).write.partitionBy("_old").parquet(path)
+    changes = history.sparkSession.read.schema("_digest binary, Rep_date date, removal_date date, add_date date, _old boolean").parquet(path)
+
+    amended, fresh = changes.filter("_old").drop("_old"), changes.filter("not _old").drop("_old")
+    kept = old.join(amended, "_digest", "left_anti")
+    changed = [rows.select(*VERSION_COLUMNS, "_digest").join(of, "_digest").dropDuplicates(["_digest"]) for rows, of in ((old, amended), (new, fresh))]
+    return kept.unionByName(changed[0]).unionByName(changed[1]).select(*HISTORY_COLUMNS)
+
+
 def apply_runs(
     history: DataFrame | None,
     snapshots: DataFrame,

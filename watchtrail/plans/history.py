@@ -39,18 +39,22 @@ def update_history(spark: SparkSession, folder: str, run_date: str = FIRST_NEW_R
     return apply_run(store, Feeds(spark, folder), run_date)
 
 
-def apply_run(store: HistoryStore, feeds: Feeds, run_date) -> DataFrame:
+def apply_run(store: HistoryStore, feeds: Feeds, run_date, new_rows: DataFrame | None = None) -> DataFrame:
     """Merge one run into the store's latest generation and commit the result.
 
     A run that an earlier generation of the store already applied is not
     applied again, so a rerun changes nothing.  Any other run is merged by
-    the monthly rule, whatever its date.
+    the monthly rule, whatever its date.  ``new_rows`` optionally gives the run's
+    snapshot without versions that the store has.
     """
     run = as_date(run_date)
     applied_runs, _ = store.applied()
     if run in applied_runs:
         return store.read()
-    merged = merge_run(store.read(), snapshot_of(feeds, run), run)
+    if new_rows is None:
+        merged = merge_run(store.read(), snapshot_of(feeds, run), run)
+    else:
+        merged = merge_run(store.read(), new_rows, run, listed_rows(feeds.only([run])))
     store.write(merged, [run])
     return store.read()
 

@@ -76,17 +76,27 @@ def publish_vintages(spark: SparkSession, folder: str, root: str, run_dates) ->
 
     A refused run leaves the store as it was.  A run that was applied before, but
     whose panel a stop left unpublished, is only published.
+
+    The snapshots are built together, each row once: a run brings the rows that it is
+    the first to have, and the store has the others from the runs before it.
     """
     panels = Published(spark, f"{root}/panels")
     published = panels.current()
-    for run in sorted(as_date(d) for d in run_dates):
+    runs = []
+    for run in sorted({as_date(d) for d in run_dates}):
         if run.isoformat() in published:
             continue
         try:
             check_run_complete(spark, folder, run)
         except RunRefused:
             continue
-        history = apply_run(seeded_store(spark, folder, f"{root}/history"), Feeds(spark, folder), run)
+        runs.append(run)
+    feeds, rows = Feeds(spark, folder), f"{work_folder(spark, 'vintages')}/rows"
+    if runs:
+        snapshot_of(feeds.only(runs), first_of=F.array(*[F.lit(run) for run in runs])).write.parquet(rows)
+    for run in runs:
+        new_rows = spark.read.parquet(rows).filter(F.col("Rep_date") == F.lit(run))
+        history = apply_run(seeded_store(spark, folder, f"{root}/history"), feeds, run, new_rows)
         panel = panel_of(history, sort=False).select(F.lit(run).alias("run_date"), "*")
         panels.publish(run.isoformat(), panel.write.parquet)
     vintages = panels.read(lambda paths: spark.read.parquet(*paths))
