@@ -133,3 +133,18 @@ def test_stream_restart_after_a_stop_mid_batch(spark, small):
     assert again.latest_commit(refresh=True)["generation"] == 3
     audit = spark.read.parquet(f"{work}/audit")
     assert audit.count() == 6 and audit.filter(F.col("status") == "applied").count() == 3
+
+
+def test_runs_merged_together_write_their_rows_once(spark, small, tmp_path):
+    manifests(spark).write.parquet(f"{tmp_path}/landing")
+    store = seeded_store(spark, small, f"{tmp_path}/history")
+    run_delivery_stream(spark, small, f"{tmp_path}/landing", store, str(tmp_path))
+    assert len(list((tmp_path / "history" / "generations").iterdir())) == 1
+    assert not (tmp_path / "merged").exists()
+
+    runs = [dt.date(2024, 4, 30), dt.date(2024, 5, 31), dt.date(2024, 7, 31)]
+    saved, snapshots = read_table(spark, small, "saved_history"), build_snapshot(Feeds(spark, small))
+    commits = {c["last_run"]: c for c in spark.read.option("recursiveFileLookup", "true").parquet(store.commits_path).collect()}
+    for k, run in enumerate(runs, start=1):
+        want = fold_runs(saved, snapshots, runs[:k])
+        assert sorted(rows_of(store.read(commits[run])), key=_key) == sorted(rows_of(want), key=_key)

@@ -7,6 +7,10 @@ Layout under the store's root folder (on storage shared by all executors):
 * ``commits/g=<n>/`` -- one row for the committed generation ``n``: its number,
   the last run it includes, the runs it applied and the path of its files.
 
+Runs that are merged together share files: their rows are written once, with the
+run that first saw each and the run that closed it.  Each run is still a generation
+of its own, whose commit says how many of these runs it includes.
+
 A generation becomes visible only when its commit row exists, and the commit
 row is written after the generation's files are complete.  A job that stops
 half way therefore leaves the previous generation as the latest readable
@@ -22,12 +26,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from watchtrail.operators.history import history_after
 from watchtrail.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from watchtrail.sources.literal_rows import literal_rows
 
@@ -39,10 +45,18 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("source", T.StringType(), True),
+        T.StructField("after_runs", T.IntegerType(), True),  # null: the files hold this generation only
     ]
 )
 
 
+class SharedFiles(NamedTuple):
+    """The history after the first ``after_runs`` of the runs that ``write_runs`` wrote to ``path``."""
+
+    path: str
+    after_runs: int
+
+
 class StaleHistory(RuntimeError):
     """Another job has committed a newer generation; nothing was committed."""
 
@@ -83,7 +97,10 @@ class HistoryStore:
         commit = commit or self.latest_commit()
         if commit is None:
             return literal_rows(self.spark, HISTORY_SCHEMA, [])
-        return self.spark.read.parquet(commit["path"]).select(*HISTORY_COLUMNS)
+        rows = self.spark.read.parquet(commit["path"])
+        if commit["after_runs"] is not None:
+            rows = history_after(rows, commit["after_runs"])
+        return rows.select(*HISTORY_COLUMNS)
 
     def commit_before(self, run):
         """The newest commit whose runs are all earlier than ``run``, or ``None``."""
@@ -105,9 +122,9 @@ class HistoryStore:
         runs = sorted({r for row in rows for r in (row["runs"] or [])})
         return runs, {row["source"] for row in rows if row["source"] is not None}
 
-    def _commit(self, generation: int, last_run, runs, path: str, source=None) -> None:
+    def _commit(self, generation: int, last_run, runs, path: str, source=None, after_runs=None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = (generation, last_run, list(runs), path, now, source)
+        row = (generation, last_run, list(runs), path, now, source, after_runs)
         commit = literal_rows(self.spark, COMMIT_SCHEMA, [row]).coalesce(1)
         folder = f"{self.commits_path}/g={generation:06d}"
         try:
@@ -126,7 +143,19 @@ class HistoryStore:
         if self.latest_commit() is None:
             self._commit(0, last_run, [], path)
 
-    def write(self, history: DataFrame, runs, source: str | None = None) -> int:
+    def _next(self) -> tuple[int, str]:
+        """The number of the next generation and a fresh folder for its files."""
+        prev = self.latest_commit()
+        generation = 0 if prev is None else prev["generation"] + 1
+        return generation, f"{self.root}/generations/g={generation:06d}-{uuid.uuid4().hex[:8]}"
+
+    def write_runs(self, applied: DataFrame, n_runs: int) -> list[SharedFiles]:
+        """Write an ``apply_runs`` result with run numbers once; return the history after each run, to commit with ``write``."""
+        _, path = self._next()
+        applied.write.mode("errorifexists").parquet(path)
+        return [SharedFiles(path, k) for k in range(1, n_runs + 1)]
+
+    def write(self, history: DataFrame | SharedFiles, runs, source: str | None = None) -> int:
         """Write ``history`` as the next generation, covering ``runs``; return its number.
 
         ``source`` names what produced it (for example a delivery), so a
@@ -134,11 +163,14 @@ class HistoryStore:
         """
         runs = sorted(runs)
         prev = self.latest_commit()
-        generation = 0 if prev is None else prev["generation"] + 1
-        path = f"{self.root}/generations/g={generation:06d}-{uuid.uuid4().hex[:8]}"
-        history.select(*HISTORY_COLUMNS).write.mode("errorifexists").parquet(path)
+        generation, path = self._next()
+        after_runs = None
+        if isinstance(history, SharedFiles):
+            path, after_runs = history
+        else:
+            history.select(*HISTORY_COLUMNS).write.mode("errorifexists").parquet(path)
         # The latest run the history includes never moves backwards.
         known = [r for r in ([runs[-1]] if runs else []) + [None if prev is None else prev["last_run"]] if r is not None]
         last = max(known) if known else None
-        self._commit(generation, last, runs, path, source)
+        self._commit(generation, last, runs, path, source, after_runs)
         return generation

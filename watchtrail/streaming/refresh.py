@@ -22,13 +22,12 @@ A replayed micro-batch finds its manifests there and does nothing twice.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from watchtrail.operators.history import apply_runs, history_after
+from watchtrail.operators.history import apply_runs
 from watchtrail.operators.history import update_history as merge_run
 from watchtrail.operators.panel import build_panel as panel_of
 from watchtrail.operators.snapshot import build_snapshot as snapshot_of
@@ -37,7 +36,7 @@ from watchtrail.plans.history import seeded_store
 from watchtrail.schemas import EXPECTED_FILES, panel_schema
 from watchtrail.session import work_folder
 from watchtrail.sources.csv_io import PanelExport
-from watchtrail.sources.history_store import HistoryStore
+from watchtrail.sources.history_store import HistoryStore, SharedFiles
 from watchtrail.sources.literal_rows import literal_rows
 from watchtrail.sources.tables import Feeds, read_table
 
@@ -121,21 +120,20 @@ class DeliveryApplier:
 
     Decisions are made first, from manifest metadata alone, in landing order.
     The runs to apply are then merged: one run with the monthly merge, several
-    runs (a catch-up after an outage) in one pass, from which each run's
-    generation is a filtered projection.  Every applied run is committed as
+    runs (a catch-up after an outage) in one pass, whose rows are written once and
+    shared by the runs' generations.  Every applied run is committed as
     its own generation, named by its delivery, and the panel is rewritten
     after each one.  The decisions of the batch are appended to the audit
     table at the end; a delivery found in the commit log is never applied
     again, even when its audit row was not written before a stop.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, store: HistoryStore, audit_path: str, panel_path: str, work: str):
+    def __init__(self, spark: SparkSession, folder: str, store: HistoryStore, audit_path: str, panel_path: str):
         self.spark = spark
         self.feeds = Feeds(spark, folder)
         self.store = store
         self.audit_path = audit_path
         self.panel_path = panel_path
-        self.work = work
 
     def _audited(self, deliveries: list[int]) -> set[int]:
         """Those of the given deliveries that an earlier batch has decided on."""
@@ -151,7 +149,7 @@ class DeliveryApplier:
     def _source(delivery_id) -> str:
         return f"delivery {delivery_id}"
 
-    def _commit_run(self, history: DataFrame, row) -> None:
+    def _commit_run(self, history: DataFrame | SharedFiles, row) -> None:
         self.store.write(history, [row["run_date"]], source=self._source(row["delivery_id"]))
         self._publish()
 
@@ -170,11 +168,8 @@ class DeliveryApplier:
         feeds = self.feeds.only(runs)
         listed = listed_countries(feeds).withColumnRenamed("run_date", "Rep_date")
         merged = apply_runs(self.store.read(), snapshot_of(feeds, first_of=calendar), calendar, listed, with_run_numbers=True)
-        table = f"{self.work}/merged/{uuid.uuid4().hex[:12]}"
-        merged.write.parquet(table)
-        merged = self.spark.read.parquet(table)
-        for k, row in enumerate(rows, start=1):
-            self._commit_run(history_after(merged, k), row)
+        for history, row in zip(self.store.write_runs(merged, len(runs)), rows):
+            self._commit_run(history, row)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Manifests are control rows (a handful per month), read to the driver
@@ -222,7 +217,7 @@ def run_delivery_stream(
     """Process every manifest available under ``manifests_path`` (a file, or a folder of any depth) and stop."""
     reader = spark.readStream.schema(DELIVERY_SCHEMA).option("recursiveFileLookup", "true")
     stream = reader.parquet(manifests_path)
-    applier = DeliveryApplier(spark, folder, store, f"{work}/audit", f"{work}/panel", work)
+    applier = DeliveryApplier(spark, folder, store, f"{work}/audit", f"{work}/panel")
     query = (
         stream.writeStream.foreachBatch(applier)
         .option("checkpointLocation", f"{work}/checkpoint")
