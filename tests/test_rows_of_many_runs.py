@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from watchtrail.operators.history import update_history
+from watchtrail.operators.history import apply_runs, update_history
 from watchtrail.operators.runs import calendar
 from watchtrail.operators.snapshot import build_snapshot
 from watchtrail.schemas import FEED_COLUMNS, FEED_TABLES, HISTORY_COLUMNS, SNAPSHOT_COLUMNS, VERSION_COLUMNS, struct_of
@@ -35,6 +35,12 @@ def test_equal_rows_carry_the_first_run_that_has_them(feeds):
     assert once.count() <= 2 * first[0].count() < every.count() / 10
 
 
+def test_runs_that_list_a_pair_are_gathered_without_a_join(feeds):
+    runs = calendar(feeds.raw("main"))
+    merged = apply_runs(None, build_snapshot(feeds, first_of=runs), runs, feeds.kept("address").select("Ent_num", "Country", F.col("run_date").alias("Rep_date")))
+    assert "LeftOuter" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_run_without_stored_versions_merges_like_a_whole_one(spark):
     """Made-up versions: repeated, removed, with differing add dates, of pairs that stay, leave, return or are new."""
     def rows(values, columns):

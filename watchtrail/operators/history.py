@@ -224,30 +224,23 @@ def apply_runs(
 
     # Per pair and run: present in the run, and whether a version was first seen there.
     if listed is None:
-        seen = snap.select(*PAIR, F.col("_run").cast("int").alias("_run")).distinct()
+        seen = snap.select(*PAIR, "_run")
     else:
-        seen = (
-            keyed(listed)
-            .select(*PAIR, run_number(F.col("Rep_date"), runs).cast("int").alias("_run"))
-            .filter(F.col("_run") > 0)
-            .distinct()
-        )
-    seen = seen.withColumns({"_h_last": F.lit(None).cast("date"), "_h_orig": F.lit(None).cast("date")})
+        seen = keyed(listed).select(*PAIR, run_number(F.col("Rep_date"), runs).alias("_run")).filter(F.col("_run") > 0)
+    no_date, yes, no = F.lit(None).cast("date"), F.lit(True), F.lit(False)
+    facts = seen.select(
+        *PAIR, F.col("_run").cast("int").alias("_run"), no_date.alias("_h_last"), no_date.alias("_h_orig"), yes.alias("_listed"), no.alias("_new")
+    )
     if history is not None:
-        stored = (
-            keyed(history)
-            .groupBy(*PAIR)
-            .agg(F.max("Rep_date").alias("_h_last"), F.min("add_date").alias("_h_orig"))
-            .withColumn("_run", F.lit(0).cast("int"))
-        )
-        seen = seen.unionByName(stored)
-    firsts = (
-        versions.filter(F.col("_run") > 0)
-        .select(*PAIR, "_run")
-        .distinct()
-        .withColumn("_new", F.lit(True))
+        stored = keyed(history).select(*PAIR, F.lit(0).alias("_run"), "Rep_date", "add_date", yes, no)
+        facts = facts.union(stored)
+    firsts = versions.filter(F.col("_run") > 0).select(*PAIR, "_run", no_date, no_date, no, yes)
+    timeline = (
+        facts.union(firsts)
+        .groupBy(*PAIR, "_run")
+        .agg(F.max("_h_last").alias("_h_last"), F.min("_h_orig").alias("_h_orig"), F.max("_listed").alias("_listed"), F.max("_new").alias("_new"))
+        .filter("_listed")
     )
-    timeline = seen.join(firsts, PAIR + ["_run"], "left")
 
     by_pair = Window.partitionBy(*PAIR)
     island = F.col("_run") - F.row_number().over(by_pair.orderBy("_run"))
@@ -272,8 +265,9 @@ def apply_runs(
             ).over(by_island),
         }
     )
-    # The run after the island's last run; null when the island reaches the last run.
-    timeline = timeline.select(
+    # Versions only need the runs that first saw one.  The run after the island's last
+    # run is null when the island reaches the last run.
+    timeline = timeline.filter((F.col("_run") == 0) | F.col("_new")).select(
         *PAIR,
         "_run",
         "_orig",
